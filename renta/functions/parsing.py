@@ -1,7 +1,9 @@
-"""Column expressions that turn raw text into keys and exact amounts.
+"""Expressions that turn raw text into keys and exact amounts.
 
-Everything here is a built-in Spark expression, so parsing stays inside
-whole-stage code generation; no Python runs per row.
+Everything here is a built-in Spark SQL expression, so parsing stays inside
+whole-stage code generation and no Python runs per row.  The builders return
+SQL text: a load applies the same few expressions to dozens of columns, and a
+projection of SQL text is planned in one call rather than one call per node.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ NULL_TOKENS = (
 # A number: optional sign, ASCII digits with an optional fraction, optional
 # exponent.  Words, NaN, infinities, thousands separators and non-ASCII digits
 # do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 KEY_OK = "ok"
 KEY_MISSING = "missing"
@@ -31,73 +33,100 @@ AMOUNT_OK = "ok"
 AMOUNT_UNPARSEABLE = "unparseable"
 AMOUNT_OVERFLOW = "overflow"
 
-_INT_RANGES = {
+INT_RANGES = {
     "bigint": (-(2**63), 2**63 - 1),
     "int": (-(2**31), 2**31 - 1),
 }
 
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+STORAGE_LIMIT_SQL = f"CAST('{C.STORAGE_LIMIT}' AS DECIMAL(38,0))"
+VALUE_LIMIT_SQL = f"CAST('{C.VALUE_LIMIT}' AS DECIMAL(38,0))"
 
-def is_blank(raw: Column) -> Column:
+
+def q(name: str) -> str:
+    """Quote a column name for SQL text."""
+    return f"`{name}`"
+
+
+def blank_sql(col: str) -> str:
     """True for null, empty-after-trim or a not-available token."""
-    return raw.isNull() | (F.trim(raw) == "") | raw.isin(*NULL_TOKENS)
+    c = q(col)
+    return f"({c} IS NULL OR trim({c}) = '' OR {c} IN ({_TOKENS_SQL}))"
 
 
-def number_text(raw: Column) -> Column:
+def number_text_sql(col: str) -> str:
     """The trimmed text when it is a well-formed number, else null."""
-    t = F.trim(raw)
-    return F.when(t.rlike(NUMBER_PATTERN), t)
+    c = q(col)
+    return f"CASE WHEN trim({c}) RLIKE '{NUMBER_PATTERN}' THEN trim({c}) END"
 
 
-def parse_key(raw: Column, storage_type: str) -> tuple[Column, Column]:
-    """Parse a key's raw text into (integer, state).
+def wide_decimal_sql(text_sql: str, scale: int = 10) -> str:
+    return f"TRY_CAST(({text_sql}) AS DECIMAL(38,{scale}))"
+
+
+def nonzero_sql(col: str) -> str:
+    """A well-formed number other than zero (numbers too large to hold count as non-zero)."""
+    text = number_text_sql(col)
+    return f"(({text}) IS NOT NULL AND coalesce({wide_decimal_sql(text)} <> 0, true))"
+
+
+def key_sql(col: str, storage_type: str) -> tuple[str, str]:
+    """SQL for (parsed integer, parse state) of a key column.
 
     ``'123.0'`` and ``' 123 '`` give 123 and ``ok``; a fractional or
     out-of-range number gives null and ``not_integer``; null or unparseable
-    text gives null and ``missing``.
+    text gives null and ``missing``.  18 decimals keep the fraction test exact;
+    a number with more than 20 integer digits is out of range for both types.
     """
-    text = number_text(raw)
-    # 18 decimals keep the fraction test exact for any realistic input; a
-    # number with more than 20 integer digits is out of range for both types.
-    wide = text.try_cast("decimal(38,18)")
-    lo, hi = _INT_RANGES[storage_type]
-    whole = (wide % 1) == 0
-    in_range = (wide >= F.lit(str(lo)).cast("decimal(38,0)")) & (wide <= F.lit(str(hi)).cast("decimal(38,0)"))
-    ok = text.isNotNull() & wide.isNotNull() & whole & in_range
-    value = F.when(ok, wide.cast("decimal(38,0)").cast(storage_type))
-    state = (
-        F.when(text.isNull(), F.lit(KEY_MISSING))
-        .when(ok, F.lit(KEY_OK))
-        .otherwise(F.lit(KEY_NOT_INTEGER))
-    )
+    lo, hi = INT_RANGES[storage_type]
+    text = number_text_sql(col)
+    wide = wide_decimal_sql(text, 18)
+    ok = (f"({wide} IS NOT NULL AND {wide} % 1 = 0 "
+          f"AND {wide} BETWEEN CAST('{lo}' AS DECIMAL(38,0)) AND CAST('{hi}' AS DECIMAL(38,0)))")
+    value = f"CASE WHEN {ok} THEN CAST(CAST({wide} AS DECIMAL(38,0)) AS {storage_type}) END"
+    state = (f"CASE WHEN ({text}) IS NULL THEN '{KEY_MISSING}' WHEN {ok} THEN '{KEY_OK}' "
+             f"ELSE '{KEY_NOT_INTEGER}' END")
     return value, state
 
 
-def parse_amount(raw: Column) -> tuple[Column, Column, Column]:
-    """Parse an amount's raw text into (value, stored, state).
+def amount_sql(text_col: str, wide_col: str) -> tuple[str, str, str]:
+    """SQL for (value, stored, overflow) from an amount's number text and its decimal(38,10).
 
     ``value`` is the number rounded half away from zero to 10 decimals (null
-    from 10^20 in magnitude); ``stored`` is it rounded to 4 decimals, null with
-    state ``overflow`` from 10^16; unparseable text gives nulls and state
-    ``unparseable``.  The state is null when the raw text is null.
+    from 10^20 in magnitude); ``stored`` is it rounded to 4 decimals, null when
+    that reaches 10^16 (``overflow``).  A well-formed number too large for
+    decimal(38,10) overflows.
     """
-    text = number_text(raw)
-    wide = text.try_cast("decimal(38,10)")
-    rounded = F.round(wide, 4)
-    # A well-formed number too large for decimal(38,10) is beyond every limit.
-    overflow = text.isNotNull() & (wide.isNull() | (F.abs(rounded) >= F.lit(str(C.STORAGE_LIMIT)).cast("decimal(38,0)")))
-    value = F.when(F.abs(wide) < F.lit(str(C.VALUE_LIMIT)).cast("decimal(38,0)"), wide).cast(C.VALUE_TYPE)
-    stored = F.when(~overflow, rounded).cast(C.AMOUNT_TYPE)
-    state = (
-        F.when(raw.isNull(), F.lit(None).cast("string"))
-        .when(text.isNull(), F.lit(AMOUNT_UNPARSEABLE))
-        .when(overflow, F.lit(AMOUNT_OVERFLOW))
-        .otherwise(F.lit(AMOUNT_OK))
-    )
-    return value, stored, state
-
-
-def plain_decimal(value: Column) -> Column:
+    t, w = q(text_col), q(wide_col)
+    overflow = f"({t} IS NOT NULL AND ({w} IS NULL OR abs(round({w}, 4)) >= {STORAGE_LIMIT_SQL}))"
+    value = f"CAST(CASE WHEN abs({w}) < {VALUE_LIMIT_SQL} THEN {w} END AS {C.VALUE_TYPE})"
+    stored = f"CAST(CASE WHEN NOT {overflow} THEN round({w}, 4) END AS {C.AMOUNT_TYPE})"
+    return value, stored, overflow
+
+
+def is_blank(raw: Column) -> Column:
+    return raw.isNull() | (F.trim(raw) == "") | raw.isin(*NULL_TOKENS)
+
+
+def parse_key(col: str, storage_type: str) -> tuple[Column, Column]:
+    value, state = key_sql(col, storage_type)
+    return F.expr(value), F.expr(state)
+
+
+def parse_amount(col: str) -> tuple[Column, Column, Column]:
+    """(value, stored, state) of an amount column; the state is null when the text is null."""
+    text = number_text_sql(col)
+    wide = wide_decimal_sql(text)
+    overflow = f"(({text}) IS NOT NULL AND ({wide} IS NULL OR abs(round({wide}, 4)) >= {STORAGE_LIMIT_SQL}))"
+    value = f"CAST(CASE WHEN abs({wide}) < {VALUE_LIMIT_SQL} THEN {wide} END AS {C.VALUE_TYPE})"
+    stored = f"CAST(CASE WHEN NOT {overflow} THEN round({wide}, 4) END AS {C.AMOUNT_TYPE})"
+    state = (f"CASE WHEN {q(col)} IS NULL THEN NULL WHEN ({text}) IS NULL THEN '{AMOUNT_UNPARSEABLE}' "
+             f"WHEN {overflow} THEN '{AMOUNT_OVERFLOW}' ELSE '{AMOUNT_OK}' END")
+    return F.expr(value), F.expr(stored), F.expr(state)
+
+
+def plain_decimal_sql(expr: str) -> str:
     """Render a decimal without trailing fractional zeros: 1234.5600 -> 1234.56."""
-    s = value.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(s.contains("."), trimmed).otherwise(s)
+    s = f"CAST(({expr}) AS STRING)"
+    return (f"CASE WHEN {s} LIKE '%.%' THEN regexp_replace(regexp_replace({s}, '0+$', ''), '[.]$', '') "
+            f"ELSE {s} END")

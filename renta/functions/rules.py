@@ -1,6 +1,6 @@
 """Validation rules of the load contract as one array expression per line.
 
-Each rule is a ``when`` that yields a violation struct or null; the array of
+Each rule is a ``CASE`` that yields a violation struct or null; the array of
 all of them, nulls removed, lists a line's violations in contract order.
 The first element is the line's principal error.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from renta import contract as C
-from renta.functions.parsing import KEY_MISSING, KEY_NOT_INTEGER, plain_decimal
+from renta.functions.parsing import KEY_MISSING, KEY_NOT_INTEGER, plain_decimal_sql, q
 
 VIOLATION = T.StructType(
     [
@@ -25,59 +25,49 @@ VIOLATION = T.StructType(
 )
 
 
-def _violation(field: str, code: str, value: Column) -> Column:
-    return F.struct(
-        F.lit(field).alias("nombrecampo"),
-        F.lit(code).alias("codigoerror"),
-        value.cast("string").alias("valorcampoproblematico"),
-    )
+def _violation(cond: str, field: str, code: str, value: str) -> str:
+    return (f"CASE WHEN {cond} THEN named_struct('nombrecampo', '{field}', 'codigoerror', '{code}', "
+            f"'valorcampoproblematico', CAST(({value}) AS STRING)) END")
 
 
-def violations(
-    keys: Mapping[str, tuple[Column, Column, Column]],
-    values: Mapping[str, Column],
-    expected_year: Column,
+def violations_sql(
+    keys: Mapping[str, tuple[str, str, str]],
+    values: Mapping[str, str],
+    expected_year: str,
     contract: Sequence[C.ColumnRule] = C.CONTRACT,
-) -> Column:
-    """All rule violations of a line, in contract order.
+) -> str:
+    """SQL for all rule violations of a line, in contract order.
 
-    ``keys`` maps each key column to (raw text, parsed value, parse state);
-    ``values`` maps each amount to its exact parsed value, already null when
-    the column is pruned.  A null value skips every rule but the required one.
+    ``keys`` maps each key column to the names of its (raw text, parsed value,
+    parse state) columns; ``values`` maps each amount to the column holding its
+    exact parsed value, already null when the column is pruned.  A null value
+    skips every rule but the required one.
     """
-    tol = F.lit(C.TOLERANCE).cast("decimal(4,2)")
-    items: list[Column] = []
+    tol = f"CAST('{C.TOLERANCE}' AS DECIMAL(4,2))"
+    items: list[str] = []
     for rule in contract:
         name = rule.name
         if rule.is_key:
-            raw, value, state = keys[name]
+            raw, value, state = (q(x) for x in keys[name])
             if rule.required:
-                items.append(F.when(state == KEY_MISSING, _violation(name, C.E_REQUIRED, raw)))
-            items.append(F.when(state == KEY_NOT_INTEGER, _violation(name, C.E_TYPE, F.trim(raw))))
+                items.append(_violation(f"{state} = '{KEY_MISSING}'", name, C.E_REQUIRED, raw))
+            items.append(_violation(f"{state} = '{KEY_NOT_INTEGER}'", name, C.E_TYPE, f"trim({raw})"))
             if rule.expects_load_year:
-                items.append(
-                    F.when(value != expected_year, _violation(name, C.E_UNEXPECTED, value.cast("string")))
-                )
+                items.append(_violation(f"{value} <> {q(expected_year)}", name, C.E_UNEXPECTED, value))
             continue
-        v = values[name]
+        v = q(values[name])
         if rule.non_negative:
-            items.append(F.when(v < 0, _violation(name, C.E_NEGATIVE, plain_decimal(v))))
+            items.append(_violation(f"{v} < 0", name, C.E_NEGATIVE, plain_decimal_sql(v)))
         if name == C.DIFFERENCE_CHECK[2]:
-            it, td, up = (values[c] for c in C.DIFFERENCE_CHECK)
-            text = F.concat(
-                F.lit("IT_AA:"), plain_decimal(it),
-                F.lit(",TD_AA:"), plain_decimal(td),
-                F.lit(",UPAPTU_C_AA:"), plain_decimal(up),
-            )
-            items.append(F.when(F.abs(it - td - up) > tol, _violation(C.F_DIFFERENCE, C.E_DIFFERENCE, text)))
+            it, td, up = (q(values[c]) for c in C.DIFFERENCE_CHECK)
+            text = (f"concat('IT_AA:', {plain_decimal_sql(it)}, ',TD_AA:', {plain_decimal_sql(td)}, "
+                    f"',UPAPTU_C_AA:', {plain_decimal_sql(up)})")
+            items.append(_violation(f"abs({it} - {td} - {up}) > {tol}", C.F_DIFFERENCE, C.E_DIFFERENCE, text))
         if name == C.SUM_CHECK_TOTAL:
-            parts = [F.coalesce(values[p], F.lit(0).cast(C.VALUE_TYPE)) for p in C.SUM_CHECK_PARTS]
-            total = parts[0] + parts[1] + parts[2] + parts[3]
-            text = F.concat(F.lit("SumaInd:"), plain_decimal(total), F.lit(",TOTES_C_AA:"), plain_decimal(v))
-            items.append(
-                F.when(v.isNotNull() & (F.abs(total - v) > tol), _violation(C.F_SUM, C.E_SUM, text))
-            )
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+            total = " + ".join(f"coalesce({q(values[p])}, CAST(0 AS {C.VALUE_TYPE}))" for p in C.SUM_CHECK_PARTS)
+            text = f"concat('SumaInd:', {plain_decimal_sql(total)}, ',TOTES_C_AA:', {plain_decimal_sql(v)})"
+            items.append(_violation(f"{v} IS NOT NULL AND abs(({total}) - {v}) > {tol}", C.F_SUM, C.E_SUM, text))
+    return f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
 
 
 def description(field: Column, code: Column, value: Column) -> Column:

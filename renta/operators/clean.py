@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renta import contract as C
-from renta.functions.parsing import is_blank, number_text, parse_amount, parse_key
+from renta.functions.parsing import blank_sql, nonzero_sql, parse_amount, parse_key, q
 from renta.operators.joins import lookup
 from renta.operators.keys import dense_ids
 
@@ -67,33 +67,24 @@ def with_line_blocks(lines: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _nonzero(raw: Column) -> Column:
-    """A well-formed number other than zero (numbers too large to hold count as non-zero)."""
-    text = number_text(raw)
-    wide = text.try_cast("decimal(38,10)")
-    return text.isNotNull() & (wide.isNull() | (wide != 0))
-
-
 def prune_profile(lines: DataFrame, by: Sequence[str], columns: Sequence[str] = C.CONTRACT_COLUMNS) -> DataFrame:
-    """Per group ``by``: for each column, ``keep_<c>`` false when the column is pruned,
-    and ``why_<c>`` the reason (all_null / all_zero) or null."""
+    """Per group ``by``: for each column, ``why_<c>`` the reason it is pruned (all_null /
+    all_zero) or null, and ``keep_<c>`` true when it is not pruned."""
     keys = set(C.KEYS)
     aggs = []
     for c in columns:
-        aggs.append(F.max(F.when(~is_blank(F.col(c)), 1).otherwise(0)).alias(f"_v_{c}"))
+        aggs.append(f"max(CASE WHEN NOT {blank_sql(c)} THEN 1 ELSE 0 END) AS `_v_{c}`")
         if c not in keys:
-            aggs.append(F.max(F.when(_nonzero(F.col(c)), 1).otherwise(0)).alias(f"_z_{c}"))
-    prof = lines.groupBy(*by).agg(*aggs)
-    out = [F.col(b) for b in by]
+            aggs.append(f"max(CASE WHEN {nonzero_sql(c)} THEN 1 ELSE 0 END) AS `_z_{c}`")
+    prof = lines.groupBy(*by).agg(*[F.expr(a) for a in aggs])
+    whys = []
     for c in columns:
-        has_value = F.col(f"_v_{c}") == 1
         if c in keys:
-            why = F.when(~has_value, F.lit(ALL_NULL))
+            whys.append(f"CASE WHEN `_v_{c}` = 0 THEN '{ALL_NULL}' END AS `why_{c}`")
         else:
-            why = F.when(~has_value, F.lit(ALL_NULL)).when(F.col(f"_z_{c}") == 0, F.lit(ALL_ZERO))
-        out.append(why.alias(f"why_{c}"))
-    prof = prof.select(*out)
-    return prof.select(*by, *[f"why_{c}" for c in columns], *[F.col(f"why_{c}").isNull().alias(f"keep_{c}") for c in columns])
+            whys.append(f"CASE WHEN `_v_{c}` = 0 THEN '{ALL_NULL}' WHEN `_z_{c}` = 0 THEN '{ALL_ZERO}' END AS `why_{c}`")
+    prof = prof.selectExpr(*[q(b) for b in by], *whys)
+    return prof.selectExpr("*", *[f"`why_{c}` IS NULL AS `keep_{c}`" for c in columns])
 
 
 def pruned_columns(profile: DataFrame, by: Sequence[str], columns: Sequence[str] = C.CONTRACT_COLUMNS) -> DataFrame:
@@ -110,8 +101,8 @@ def pruned_columns(profile: DataFrame, by: Sequence[str], columns: Sequence[str]
 
 def parse_keys(lines: DataFrame) -> DataFrame:
     """line_id, parsed rfc_anon and ejercicio with their parse states."""
-    rfc, rfc_state = parse_key(F.col(C.RFC), "bigint")
-    year, year_state = parse_key(F.col(C.YEAR), "int")
+    rfc, rfc_state = parse_key(C.RFC, "bigint")
+    year, year_state = parse_key(C.YEAR, "int")
     return lines.select(
         "line_id",
         rfc.alias(C.RFC),
@@ -128,7 +119,7 @@ def parse_measures(lines: DataFrame, measures: Sequence[str] = C.MEASURES) -> Da
     )
     long = lines.select("line_id", stacked.alias("m")).select("line_id", "m.column_name", "m.raw")
     long = long.where(F.col("raw").isNotNull())
-    value, stored, state = parse_amount(F.col("raw"))
+    value, stored, state = parse_amount("raw")
     return long.select(
         "line_id", "column_name", "raw", value.alias("value"), stored.alias("stored"), state.alias("state")
     )

@@ -39,10 +39,16 @@ def lookup(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    small_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` (unique on ``on``) with ``how`` in left, inner, left_semi, left_anti."""
+    """Join ``big`` to ``small`` (unique on ``on``) with ``how`` in left, inner, left_semi, left_anti.
+
+    ``small_rows`` is a known upper bound on the rows of ``small`` (for example
+    one row per file, with the file count known); otherwise ``small`` is counted.
+    """
     on = list(on)
-    if small.count() <= max_broadcast_rows:
+    rows = small_rows if small_rows is not None else small.count()
+    if rows <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     return skew_safe_join(big, small, on, how, hot_share)
 

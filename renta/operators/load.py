@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renta import contract as C
-from renta.functions.parsing import KEY_OK, parse_amount, parse_key
-from renta.functions.rules import description, violations
-from renta.operators.clean import conform_lines, header_presence, prune_profile, with_line_blocks
+from renta.functions.parsing import KEY_OK, amount_sql, blank_sql, key_sql, number_text_sql, q
+from renta.functions.rules import description, violations_sql
+from renta.operators.clean import conform_lines, header_presence, with_line_blocks
 from renta.operators.joins import lookup
 from renta.operators.keys import dense_ids
 
@@ -69,38 +69,61 @@ def prepare_lines(
     """
     cols = [c.name for c in contract]
     measures = [c.name for c in contract if not c.is_key]
+    key_cols = [c.name for c in contract if c.is_key]
     lines = conform_lines(lines, cols)
-    info = _file_info(files_ranked, contract)
     if scope == BLOCK_SCOPE:
         lines = with_line_blocks(lines, block_rows)
         by = ["file_id", "block"]
     else:
         by = ["file_id"]
-    profile = prune_profile(lines, by, cols).select(*by, *[f"keep_{c}" for c in cols])
-    if scope == FILE_SCOPE:
-        info = info.join(profile, "file_id")
-        joined = lookup(lines, info, ["file_id"], "inner")
-    else:
-        joined = lookup(lookup(lines, info, ["file_id"], "inner"), profile, by, "inner")
-
-    rfc, rfc_state = parse_key(F.col(C.RFC), "bigint")
-    year, year_state = parse_key(F.col(C.YEAR), "int")
-    parsed = [rfc.alias("k_rfc"), rfc_state.alias("rfc_state"), year.alias("k_year"), year_state.alias("year_state")]
-    overflow_any = F.lit(False)
+    # Per-file facts (rank, run id, expected year, header columns): one row per file.
+    info = _file_info(files_ranked, contract).persist()
+    n_files = info.count()
+    rfc, rfc_state = key_sql(C.RFC, "bigint")
+    year, year_state = key_sql(C.YEAR, "int")
+    keep_cols = [*by, "line_id", "file_rank", "logid", "expected_year", *cols] if scope == BLOCK_SCOPE else \
+        ["line_id", "file_id", "file_rank", "logid", "expected_year", *cols]
+    # Parse once: number text and wide decimal per amount, blank flags per column.
+    # The parsed lines are cached, since both the prune profile and the
+    # line-level rules read them; a lost block is recomputed from its lineage.
+    texts = lookup(lines, info, ["file_id"], "inner", small_rows=n_files).selectExpr(
+        *[q(c) for c in keep_cols],
+        f"{rfc} AS k_rfc", f"{rfc_state} AS rfc_state", f"{year} AS k_year", f"{year_state} AS year_state",
+        *[f"{blank_sql(c)} AS `b_{c}`" for c in cols],
+        *[f"CASE WHEN `has_{m}` THEN {number_text_sql(m)} END AS `t_{m}`" for m in measures],
+    )
+    parsed = texts.selectExpr("*", *[f"TRY_CAST(`t_{m}` AS DECIMAL(38,10)) AS `w_{m}`" for m in measures])
+    parsed = parsed.persist()
+
+    aggs = [f"max(CASE WHEN NOT `b_{c}` THEN 1 ELSE 0 END) AS `_v_{c}`" for c in cols]
+    aggs += [f"max(CASE WHEN `t_{m}` IS NOT NULL AND coalesce(`w_{m}` <> 0, true) THEN 1 ELSE 0 END) AS `_z_{m}`"
+             for m in measures]
+    profile = parsed.groupBy(*by).agg(*[F.expr(a) for a in aggs]).selectExpr(
+        *[q(b) for b in by],
+        *[f"`_v_{c}` = 1 AS `keep_{c}`" for c in key_cols],
+        *[f"`_v_{m}` = 1 AND `_z_{m}` = 1 AS `keep_{m}`" for m in measures],
+    ).persist()
+
+    amounts = []
     for m in measures:
-        usable = F.col(f"has_{m}") & F.col(f"keep_{m}")
-        value, stored, state = parse_amount(F.col(m))
-        parsed += [F.when(usable, value).alias(f"v_{m}"), F.when(usable, stored).alias(f"s_{m}")]
-        overflow_any = overflow_any | (usable & F.coalesce(state == "overflow", F.lit(False)))
-    parsed.append(overflow_any.alias("overflow"))
-    base = joined.select("line_id", "file_id", "file_rank", "logid", "expected_year", *cols, *parsed)
-
-    keys = {
-        C.RFC: (F.col(C.RFC), F.col("k_rfc"), F.col("rfc_state")),
-        C.YEAR: (F.col(C.YEAR), F.col("k_year"), F.col("year_state")),
-    }
-    values = {m: F.col(f"v_{m}") for m in measures}
-    errs = violations(keys, values, F.col("expected_year"), contract)
+        value, stored, over = amount_sql(f"t_{m}", f"w_{m}")
+        amounts += [
+            f"CASE WHEN `keep_{m}` THEN {value} END AS `v_{m}`",
+            f"CASE WHEN `keep_{m}` THEN {stored} END AS `s_{m}`",
+            f"(`keep_{m}` AND {over}) AS `o_{m}`",
+        ]
+    bound = n_files if scope == FILE_SCOPE else None
+    masked = lookup(parsed, profile, by, "inner", small_rows=bound).selectExpr(
+        *[q(c) for c in keep_cols], "k_rfc", "rfc_state", "k_year", "year_state", *amounts
+    )
+    overflow = f"array_contains(array({', '.join(f'`o_{m}`' for m in measures)}), true)"
+    # Cached so the rules below are planned over plain columns rather than over
+    # inlined copies of every amount's parse expression.
+    base = masked.selectExpr(
+        *[q(c) for c in masked.columns if c not in {f"o_{m}" for m in measures}], f"{overflow} AS overflow"
+    ).persist()
+    keys = {C.RFC: (C.RFC, "k_rfc", "rfc_state"), C.YEAR: (C.YEAR, "k_year", "year_state")}
+    errs = F.expr(violations_sql(keys, {m: f"v_{m}" for m in measures}, "expected_year", contract))
     rejected = (F.col("rfc_state") != KEY_OK) | (F.col("year_state") != KEY_OK) | F.col("overflow")
     return base.withColumn("errors", errs).withColumn("rejected", rejected)
 

@@ -131,18 +131,61 @@ def new_job() -> str:
     return uuid.uuid4().hex
 
 
-@dataclass
 class LoadPlan:
-    """A load of all given files computed without writing: what the store would hold after it."""
+    """A load of all given files computed without writing: what the store would hold after it.
+
+    The line outcomes are planned on construction; ids, links and run records
+    are numbered only when first asked for, since several reports need just
+    the outcomes.
+    """
 
-    files: DataFrame  # files in load order with file_rank and logid
-    lines: DataFrame  # every line with its parse results, violations and outcome
-    new_declarations: DataFrame
-    new_errors: DataFrame
-    runs: DataFrame  # closing record of each run, with file_id
-    declarations: DataFrame  # the store's declarations after the load
-    errors: DataFrame
-    log: DataFrame
+    def __init__(self, files, lines, stored_returns, stored_errors, load_log, at):
+        self.files = files  # files in load order with file_rank and logid
+        self.lines = lines  # every line with its parse results, violations and outcome
+        self._stored_returns = stored_returns
+        self._stored_errors = stored_errors
+        self._load_log = load_log
+        self._at = at
+        self._batch = None
+        self._runs = None
+
+    def _numbered(self):
+        if self._batch is None:
+            max_decl = int(self._stored_returns.agg(F.max("id_declaracion")).first()[0] or 0)
+            max_err = int(self._stored_errors.agg(F.max("errorid")).first()[0] or 0)
+            self._batch = number_batch(self.lines, self.files, max_decl, max_err, self._at, self._at)
+            self.lines = self._batch.lines
+        return self._batch
+
+    @property
+    def new_declarations(self) -> DataFrame:
+        return self._numbered().declarations
+
+    @property
+    def new_errors(self) -> DataFrame:
+        return self._numbered().errors
+
+    @property
+    def runs(self) -> DataFrame:
+        """The closing record of each run, with file_id."""
+        if self._runs is None:
+            end = max(now(), self._at + dt.timedelta(microseconds=self.files.count()))
+            self._runs = summarise_runs(self.lines, self.files, self._at, 1, end)
+        return self._runs
+
+    @property
+    def declarations(self) -> DataFrame:
+        """The store's declarations after the load."""
+        return C.conform(self._stored_returns, C.DECLARATIONS).unionByName(
+            C.conform(self.new_declarations, C.DECLARATIONS))
+
+    @property
+    def errors(self) -> DataFrame:
+        return C.conform(self._stored_errors, C.ERRORS).unionByName(C.conform(self.new_errors, C.ERRORS))
+
+    @property
+    def log(self) -> DataFrame:
+        return C.conform(self._load_log, C.RUN_LOG).unionByName(C.conform(self.runs, C.RUN_LOG))
 
 
 def plan_load(
@@ -167,20 +210,4 @@ def plan_load(
     ranked = ranked.checkpoint(eager=True)
     prepared = prepare_lines(lines, ranked, options.contract, options.scope, options.block_rows)
     classified = classify(prepared, stored_returns.select(C.RFC, C.YEAR))
-    max_decl = int(stored_returns.agg(F.max("id_declaracion")).first()[0] or 0)
-    max_err = int(stored_errors.agg(F.max("errorid")).first()[0] or 0)
-    loaded = number_batch(classified, ranked, max_decl, max_err, at, at)
-    end = max(now(), at + dt.timedelta(microseconds=ranked.count()))
-    runs = summarise_runs(loaded.lines, ranked, at, 1, end)
-    new_decl = loaded.declarations
-    new_err = loaded.errors
-    return LoadPlan(
-        files=ranked,
-        lines=loaded.lines,
-        new_declarations=new_decl,
-        new_errors=new_err,
-        runs=runs,
-        declarations=C.conform(stored_returns, C.DECLARATIONS).unionByName(C.conform(new_decl, C.DECLARATIONS)),
-        errors=C.conform(stored_errors, C.ERRORS).unionByName(C.conform(new_err, C.ERRORS)),
-        log=C.conform(load_log, C.RUN_LOG).unionByName(C.conform(runs, C.RUN_LOG)),
-    )
+    return LoadPlan(ranked, classified, stored_returns, stored_errors, load_log, at)
