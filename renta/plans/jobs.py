@@ -17,7 +17,7 @@ from renta.operators import clean, reports
 from renta.operators import warehouse as W
 from renta.operators.joins import lookup
 from renta.operators.load import BLOCK_SCOPE, FILE_SCOPE, outcome_counts
-from renta.plans.loading import LoadOptions, LoadPlan, RUN_COLUMNS, plan_load
+from renta.plans.loading import LoadOptions, LoadPlan, plan_load
 from renta.session import configure
 from renta.sources.tables import COLUMN_RULES, Sources, read_sources, read_table
 
@@ -121,15 +121,6 @@ def new_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
     return decl.select("id_declaracion", "line_id", *[c for c in C.columns_of(C.DECLARATIONS) if c != "id_declaracion"])
 
 
-def _run_rows(plan: LoadPlan) -> DataFrame:
-    return plan.runs.select(*RUN_COLUMNS)
-
-
-def load_all_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status and counters of each file's run when every file is loaded in arrival order."""
-    return _run_rows(loaded(spark, source_dir))
-
-
 def load_all_files_block_scope(spark: SparkSession, source_dir: str, block_rows: int = 100_000) -> DataFrame:
     """load_all_files with columns pruned per block of lines."""
     plan = loaded(spark, source_dir, scope=BLOCK_SCOPE, block_rows=block_rows)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from renta import contract as C
 from renta.operators.joins import lookup
 from renta.operators.load import (
-    DEFAULT_BLOCK_ROWS, FILE_SCOPE, classify, number_batch, opening_records,
+    DEFAULT_BLOCK_ROWS, FILE_SCOPE, LoadedBatch, classify, number_batch, opening_records,
     prepare_lines, rank_files, summarise_runs,
 )
 from renta.sources.store import Store, now
@@ -56,7 +56,7 @@ def load_batch(
     job: str,
     options: LoadOptions,
     stop_hook=None,
-) -> None:
+) -> LoadedBatch:
     """Load one batch of files (with consecutive ``file_rank``) as one run each."""
     batch = store.next_batch()
     first_rank = files_ranked.agg(F.min("file_rank")).first()[0]
@@ -92,6 +92,7 @@ def load_batch(
         C.conform(loaded.errors, C.ERRORS),
         closing,
     )
+    return loaded
 
 
 def load_files(

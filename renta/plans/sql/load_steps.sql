@@ -93,32 +93,37 @@ line_amounts AS (
     GROUP BY line_id
 ),
 rule_hits AS (
-    SELECT line_id, 1 AS position, 0 AS sub, 'rfc_anon' AS nombrecampo, 'OBLIGATORIO_FALTANTE' AS codigoerror
+    SELECT line_id, 1 AS position, 0 AS sub, 'rfc_anon' AS nombrecampo, 'OBLIGATORIO_FALTANTE' AS codigoerror,
+           rfc_raw AS val
     FROM key_values WHERE rfc_state = 'missing'
     UNION ALL
-    SELECT line_id, 1, 0, 'rfc_anon', 'TIPO_DATO_INESPERADO' FROM key_values WHERE rfc_state = 'not_integer'
+    SELECT line_id, 1, 0, 'rfc_anon', 'TIPO_DATO_INESPERADO', trim(rfc_raw) FROM key_values WHERE rfc_state = 'not_integer'
     UNION ALL
-    SELECT line_id, 2, 0, 'ejercicio', 'OBLIGATORIO_FALTANTE' FROM key_values WHERE year_state = 'missing'
+    SELECT line_id, 2, 0, 'ejercicio', 'OBLIGATORIO_FALTANTE', year_raw FROM key_values WHERE year_state = 'missing'
     UNION ALL
-    SELECT line_id, 2, 0, 'ejercicio', 'TIPO_DATO_INESPERADO' FROM key_values WHERE year_state = 'not_integer'
+    SELECT line_id, 2, 0, 'ejercicio', 'TIPO_DATO_INESPERADO', trim(year_raw) FROM key_values WHERE year_state = 'not_integer'
     UNION ALL
-    SELECT line_id, 2, 1, 'ejercicio', 'VALOR_INESPERADO' FROM key_values WHERE year_ok AND yr <> expected_year
+    SELECT line_id, 2, 1, 'ejercicio', 'VALOR_INESPERADO', CAST(yr AS VARCHAR)
+    FROM key_values WHERE year_ok AND yr <> expected_year
     UNION ALL
-    SELECT line_id, position, 0, column_name, 'NEGATIVO_NO_PERMITIDO' FROM amount_values WHERE non_negative AND v < 0
+    SELECT line_id, position, 0, column_name, 'NEGATIVO_NO_PERMITIDO', CASE WHEN CAST(v AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST(v AS VARCHAR), '0'), '.') ELSE CAST(v AS VARCHAR) END
+    FROM amount_values WHERE non_negative AND v < 0
     UNION ALL
     SELECT line_id, (SELECT position FROM contract WHERE column_name = 'upaptu_c_aa'), 1,
-           'UPAPTU_C_AA_CROSSCHECK', 'INCONSISTENCIA_UPAPTU'
+           'UPAPTU_C_AA_CROSSCHECK', 'INCONSISTENCIA_UPAPTU',
+           'IT_AA:' || CASE WHEN CAST(it AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST(it AS VARCHAR), '0'), '.') ELSE CAST(it AS VARCHAR) END || ',TD_AA:' || CASE WHEN CAST(td AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST(td AS VARCHAR), '0'), '.') ELSE CAST(td AS VARCHAR) END || ',UPAPTU_C_AA:' || CASE WHEN CAST(up AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST(up AS VARCHAR), '0'), '.') ELSE CAST(up AS VARCHAR) END
     FROM line_amounts
     WHERE it IS NOT NULL AND td IS NOT NULL AND up IS NOT NULL AND abs(it - td - up) > 0.01
     UNION ALL
     SELECT line_id, (SELECT position FROM contract WHERE column_name = 'totes_c_aa'), 1,
-           'TOTES_C_AA_CROSSCHECK', 'INCONSISTENCIA_TOTES'
+           'TOTES_C_AA_CROSSCHECK', 'INCONSISTENCIA_TOTES',
+           'SumaInd:' || CASE WHEN CAST((coalesce(p1, 0) + coalesce(p2, 0) + coalesce(p3, 0) + coalesce(p4, 0)) AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST((coalesce(p1, 0) + coalesce(p2, 0) + coalesce(p3, 0) + coalesce(p4, 0)) AS VARCHAR), '0'), '.') ELSE CAST((coalesce(p1, 0) + coalesce(p2, 0) + coalesce(p3, 0) + coalesce(p4, 0)) AS VARCHAR) END || ',TOTES_C_AA:' || CASE WHEN CAST(tot AS VARCHAR) LIKE '%.%' THEN rtrim(rtrim(CAST(tot AS VARCHAR), '0'), '.') ELSE CAST(tot AS VARCHAR) END
     FROM line_amounts
-    WHERE tot IS NOT NULL
-      AND abs(coalesce(p1, 0) + coalesce(p2, 0) + coalesce(p3, 0) + coalesce(p4, 0) - tot) > 0.01
+    WHERE tot IS NOT NULL AND abs(coalesce(p1, 0) + coalesce(p2, 0) + coalesce(p3, 0) + coalesce(p4, 0) - tot) > 0.01
 ),
 rule_errors AS (
-    SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY position, sub) AS seq, nombrecampo, codigoerror
+    SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY position, sub) AS seq, nombrecampo, codigoerror,
+           val AS valorcampoproblematico
     FROM rule_hits
 ),
 lines_checked AS (

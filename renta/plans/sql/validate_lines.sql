@@ -1 +1 @@
-SELECT line_id, CAST(seq AS INTEGER) AS seq, nombrecampo, codigoerror FROM rule_errors
+SELECT line_id, CAST(seq AS INTEGER) AS seq, nombrecampo, codigoerror, valorcampoproblematico FROM rule_errors

@@ -256,6 +256,16 @@ def store_at(spark: SparkSession, root: str) -> Store:
     return Store(spark, root)
 
 
+def publish_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Replace the three dimensions and the fact together; on failure the old ones stay."""
+    store.replace({t: tables[t] for t in C.WAREHOUSE_TABLES})
+
+
+def append_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Append new dimension members and facts, leaving existing rows untouched."""
+    store.write_parts({t: df for t, df in tables.items()})
+
+
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder."""
     from renta.session import checkpoint_dir
