@@ -272,3 +272,68 @@ def check_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     w = W.rebuild(s.stored_returns, s.stored_errors)
     return W.check_integrity(s.stored_returns, s.stored_errors, s.load_log, w)
 
+
+
+# -- loads of given files into an empty store ---------------------------------------------
+
+
+def empty_store(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Empty declaration, error and run-log tables with their stored schemas."""
+    return tuple(spark.createDataFrame([], C.SCHEMAS[t]) for t in (C.DECLARATIONS, C.ERRORS, C.RUN_LOG))
+
+
+def load_into_empty_store(files: DataFrame, lines: DataFrame) -> LoadPlan:
+    """Load the given files, in arrival order, into an empty store (runs 1, 2, ...)."""
+    spark = files.sparkSession
+    configure(spark)
+    decl, err, log = empty_store(spark)
+    return plan_load(files, lines, decl, err, log)
+
+
+def load_counts(plan: LoadPlan) -> DataFrame:
+    """Per file year and metric: lines read, outcomes, the run's invalid counter and each error code logged."""
+    years = plan.files.select("file_id", F.col("expected_year").alias("file_year"), "logid")
+    counts = outcome_counts(plan.lines).join(years, "file_id")
+    runs = plan.runs.select("file_id", "registrosinvalidos")
+    per_file = counts.join(runs, "file_id")
+    metrics = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(col).cast("bigint").alias("value"))
+        for name, col in (("rows_read", "lines"), ("stored_valid", "valid"), ("stored_invalid", "invalid"),
+                          ("duplicate", "duplicate"), ("rejected", "rejected"),
+                          ("registrosinvalidos", "registrosinvalidos"))
+    ]))
+    outcome_rows = per_file.select("file_year", metrics.alias("m")).select("file_year", "m.metric", "m.value")
+    codes = [C.E_REQUIRED, C.E_UNEXPECTED, C.E_NEGATIVE, C.E_DIFFERENCE, C.E_SUM, C.E_INSERT, C.E_INSERT_INVALID]
+    grid = years.crossJoin(plan.files.sparkSession.createDataFrame([(c,) for c in codes], "metric string"))
+    logged = plan.new_errors.groupBy(F.col("logid_fk").alias("logid"), F.col("codigoerror").alias("metric")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("value")
+    )
+    code_rows = grid.join(logged, ["logid", "metric"], "left").select(
+        "file_year", "metric", F.coalesce("value", F.lit(0)).cast("bigint").alias("value")
+    )
+    return outcome_rows.unionByName(code_rows).select(F.col("file_year").cast("int"), "metric", "value")
+
+
+def warehouse_counts(plan: LoadPlan, years: tuple[int, int] = (2014, 2015)) -> DataFrame:
+    """One row: declarations, taxpayers, years, facts of two years and declarations dropped."""
+    w = W.rebuild(plan.declarations, plan.errors)
+    fact_years = w.fact.join(F.broadcast(w.dim_time), "tiempo_key")
+    y1, y2 = years
+    facts = fact_years.agg(
+        F.count_if(F.col(C.YEAR) == y1).cast("bigint").alias(f"facts_{y1}"),
+        F.count_if(F.col(C.YEAR) == y2).cast("bigint").alias(f"facts_{y2}"),
+        F.count(F.lit(1)).cast("bigint").alias("_facts"),
+    )
+    decl = plan.declarations.agg(F.count(F.lit(1)).cast("bigint").alias("declarations"))
+    tax = w.dim_taxpayer.agg(F.count(F.lit(1)).cast("bigint").alias("taxpayers"))
+    yrs = w.dim_time.agg(F.count(F.lit(1)).cast("bigint").alias("years"))
+    return decl.crossJoin(tax).crossJoin(yrs).crossJoin(facts).select(
+        "declarations", "taxpayers", "years", f"facts_{y1}", f"facts_{y2}",
+        (F.col("declarations") - F.col("_facts")).alias("dropped"),
+    )
+
+
+def totals_after_load(plan: LoadPlan) -> DataFrame:
+    """Income and taxable-result totals per year after rebuilding the warehouse from the load."""
+    w = W.rebuild(plan.declarations, plan.errors)
+    return reports.totals_by_year(w.fact, w.dim_time)
