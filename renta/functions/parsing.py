@@ -39,8 +39,10 @@ INT_RANGES = {
 }
 
 _TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
-STORAGE_LIMIT_SQL = f"CAST('{C.STORAGE_LIMIT}' AS DECIMAL(38,0))"
-VALUE_LIMIT_SQL = f"CAST('{C.VALUE_LIMIT}' AS DECIMAL(38,0))"
+# Limits as decimals of just their own width: comparing with a wider literal
+# would make Spark coerce both sides to scale 0 and round the amount first.
+STORAGE_LIMIT_SQL = f"CAST('{C.STORAGE_LIMIT}' AS DECIMAL({len(str(C.STORAGE_LIMIT))},0))"
+VALUE_LIMIT_SQL = f"CAST('{C.VALUE_LIMIT}' AS DECIMAL({len(str(C.VALUE_LIMIT))},0))"
 
 
 def q(name: str) -> str:
@@ -82,7 +84,7 @@ def key_sql(col: str, storage_type: str) -> tuple[str, str]:
     text = number_text_sql(col)
     wide = wide_decimal_sql(text, 18)
     ok = (f"({wide} IS NOT NULL AND {wide} % 1 = 0 "
-          f"AND {wide} BETWEEN CAST('{lo}' AS DECIMAL(38,0)) AND CAST('{hi}' AS DECIMAL(38,0)))")
+          f"AND {wide} BETWEEN CAST('{lo}' AS DECIMAL(20,0)) AND CAST('{hi}' AS DECIMAL(20,0)))")
     value = f"CASE WHEN {ok} THEN CAST(CAST({wide} AS DECIMAL(38,0)) AS {storage_type}) END"
     state = (f"CASE WHEN ({text}) IS NULL THEN '{KEY_MISSING}' WHEN {ok} THEN '{KEY_OK}' "
              f"ELSE '{KEY_NOT_INTEGER}' END")

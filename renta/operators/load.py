@@ -58,9 +58,13 @@ def prepare_lines(
     contract: Sequence[C.ColumnRule] = C.CONTRACT,
     scope: str = FILE_SCOPE,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    cached: list | None = None,
 ) -> DataFrame:
     """Parse, prune and validate every line of the given files.
 
+    Intermediate results cached on the way are appended to ``cached`` so the
+    caller can release them once the load is written.
+
     ``files_ranked`` carries file_rank and logid per file.  The result keeps the
     raw text of every contract column and adds the parsed keys (``k_rfc``,
     ``k_year`` with ``rfc_state``, ``year_state``), the exact values ``v_<m>``
@@ -70,7 +74,10 @@ def prepare_lines(
     cols = [c.name for c in contract]
     measures = [c.name for c in contract if not c.is_key]
     key_cols = [c.name for c in contract if c.is_key]
-    lines = conform_lines(lines, cols)
+    # Hash-partition the lines once by line_id: the later join that marks key
+    # owners then shuffles only the narrow owner list, never the wide lines.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = conform_lines(lines, cols).repartition(n, "line_id")
     if scope == BLOCK_SCOPE:
         lines = with_line_blocks(lines, block_rows)
         by = ["file_id", "block"]
@@ -79,6 +86,8 @@ def prepare_lines(
     # Per-file facts (rank, run id, expected year, header columns): one row per file.
     info = _file_info(files_ranked, contract).persist()
     n_files = info.count()
+    held = cached if cached is not None else []
+    held.append(info)
     rfc, rfc_state = key_sql(C.RFC, "bigint")
     year, year_state = key_sql(C.YEAR, "int")
     keep_cols = [*by, "line_id", "file_rank", "logid", "expected_year", *cols] if scope == BLOCK_SCOPE else \
@@ -94,6 +103,7 @@ def prepare_lines(
     )
     parsed = texts.selectExpr("*", *[f"TRY_CAST(`t_{m}` AS DECIMAL(38,10)) AS `w_{m}`" for m in measures])
     parsed = parsed.persist()
+    held.append(parsed)
 
     aggs = [f"max(CASE WHEN NOT `b_{c}` THEN 1 ELSE 0 END) AS `_v_{c}`" for c in cols]
     aggs += [f"max(CASE WHEN `t_{m}` IS NOT NULL AND coalesce(`w_{m}` <> 0, true) THEN 1 ELSE 0 END) AS `_z_{m}`"
@@ -103,6 +113,7 @@ def prepare_lines(
         *[f"`_v_{c}` = 1 AS `keep_{c}`" for c in key_cols],
         *[f"`_v_{m}` = 1 AND `_z_{m}` = 1 AS `keep_{m}`" for m in measures],
     ).persist()
+    held.append(profile)
 
     amounts = []
     for m in measures:
@@ -117,15 +128,18 @@ def prepare_lines(
         *[q(c) for c in keep_cols], "k_rfc", "rfc_state", "k_year", "year_state", *amounts
     )
     overflow = f"array_contains(array({', '.join(f'`o_{m}`' for m in measures)}), true)"
-    # Cached so the rules below are planned over plain columns rather than over
-    # inlined copies of every amount's parse expression.
     base = masked.selectExpr(
         *[q(c) for c in masked.columns if c not in {f"o_{m}" for m in measures}], f"{overflow} AS overflow"
-    ).persist()
+    )
     keys = {C.RFC: (C.RFC, "k_rfc", "rfc_state"), C.YEAR: (C.YEAR, "k_year", "year_state")}
     errs = F.expr(violations_sql(keys, {m: f"v_{m}" for m in measures}, "expected_year", contract))
     rejected = (F.col("rfc_state") != KEY_OK) | (F.col("year_state") != KEY_OK) | F.col("overflow")
-    return base.withColumn("errors", errs).withColumn("rejected", rejected)
+    # A rejected line is logged with a dump of its raw text; after that only the
+    # raw keys, the storage values and the violations are needed.
+    dump = F.when(rejected, F.to_json(F.struct(*[F.col(c) for c in cols])))
+    keep = ["line_id", "file_id", "file_rank", "logid", "expected_year", *by[1:], *key_cols,
+            "k_rfc", "rfc_state", "k_year", "year_state", *[f"s_{m}" for m in measures], "overflow"]
+    return base.select(*keep, errs.alias("errors"), rejected.alias("rejected"), dump.alias("raw_dump"))
 
 
 def classify(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -185,7 +199,9 @@ def number_batch(
     """
     first_rank = files_ranked.agg(F.min("file_rank")).first()[0] or 1
     start = _run_start(start_ts, first_rank)
-    lines = classified.withColumn("run_start", start).checkpoint(eager=True)
+    # Cached for reuse by the declaration, error and run outputs.  Store inputs
+    # are read from immutable part folders, so a recomputation sees the same input.
+    lines = classified.withColumn("run_start", start).persist()
 
     status = F.when(F.col("outcome") == C.OUT_VALID, F.lit(C.VALID)).otherwise(F.lit(C.INVALID))
     owners = lines.where(F.col("is_owner")).select(
@@ -195,7 +211,9 @@ def number_batch(
         F.col("run_start").alias("fechacarga"),
         status.alias("estadovalidacion"),
     )
-    declarations = dense_ids(owners, ["file_rank", "line_id"], "id_declaracion", first_declaration_id)
+    ids = dense_ids(owners.select("line_id", "file_rank"), ["file_rank", "line_id"], "id_declaracion",
+                    first_declaration_id).select("line_id", "id_declaracion")
+    declarations = owners.join(ids, "line_id")
 
     ctx = ["line_id", "file_id", "file_rank", "logid", "run_start",
            F.col("k_rfc").alias("rfc_anon_ref"), F.col("k_year").alias("ejercicio_ref")]
@@ -204,14 +222,13 @@ def number_batch(
         (F.col("pos") + 1).cast("int").alias("seq"),
         "e.nombrecampo", "e.codigoerror", "e.valorcampoproblematico",
     )
-    raw_dump = F.to_json(F.struct(*[F.col(c) for c in C.CONTRACT_COLUMNS if c in lines.columns]))
     clean = F.col("rule_errors") == 0
     insert_errors = lines.where(F.col("rejected")).select(
         *ctx,
         (F.col("rule_errors") + 1).cast("int").alias("seq"),
         F.when(clean, F.lit(C.F_INSERT)).otherwise(F.lit(C.F_INSERT_INVALID)).alias("nombrecampo"),
         F.when(clean, F.lit(C.E_INSERT)).otherwise(F.lit(C.E_INSERT_INVALID)).alias("codigoerror"),
-        raw_dump.alias("valorcampoproblematico"),
+        F.col("raw_dump").alias("valorcampoproblematico"),
     )
     errors = dense_ids(rule_errors.unionByName(insert_errors), ["file_rank", "line_id", "seq"], "errorid", first_error_id)
 

@@ -63,7 +63,7 @@ def load_batch(
     first_logid = store.max_id(C.RUN_LOG, "logid")
     files_b = files_ranked.withColumn(
         "logid", (F.lit(first_logid) + F.col("file_rank") - F.lit(first_rank) + 1).cast("bigint")
-    ).checkpoint(eager=True)
+    ).persist()
     start_ts = now()
     store.open_batch(batch, job, opening_records(files_b, start_ts, first_rank))
     if stop_hook:
@@ -71,7 +71,8 @@ def load_batch(
 
     stored_keys = store.read(C.DECLARATIONS).select(C.RFC, C.YEAR)
     batch_lines = lookup(lines, files_b.select("file_id"), ["file_id"], "left_semi")
-    prepared = prepare_lines(batch_lines, files_b, options.contract, options.scope, options.block_rows)
+    cached: list = [files_b]
+    prepared = prepare_lines(batch_lines, files_b, options.contract, options.scope, options.block_rows, cached)
     classified = classify(prepared, stored_keys)
     loaded = number_batch(
         classified,
@@ -92,6 +93,8 @@ def load_batch(
         C.conform(loaded.errors, C.ERRORS),
         closing,
     )
+    for df in cached:
+        df.unpersist()
     return loaded
 
 

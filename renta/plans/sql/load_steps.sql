@@ -46,10 +46,10 @@ amounts AS (
 ),
 amount_values AS (
     SELECT line_id, column_name, position, non_negative,
-           CASE WHEN abs(d) < CAST('100000000000000000000' AS DECIMAL(38,0)) THEN d END AS v,
-           num IS NOT NULL AND (d IS NULL OR abs(round(d, 4)) >= CAST('10000000000000000' AS DECIMAL(38,0))) AS overflow,
+           CASE WHEN abs(d) < CAST('100000000000000000000' AS DECIMAL(21,0)) THEN d END AS v,
+           num IS NOT NULL AND (d IS NULL OR abs(round(d, 4)) >= CAST('10000000000000000' AS DECIMAL(17,0))) AS overflow,
            CASE WHEN num IS NOT NULL AND d IS NOT NULL
-                 AND abs(round(d, 4)) < CAST('10000000000000000' AS DECIMAL(38,0)) THEN round(d, 4) END AS stored
+                 AND abs(round(d, 4)) < CAST('10000000000000000' AS DECIMAL(17,0)) THEN round(d, 4) END AS stored
     FROM amounts
 ),
 key_text AS (
