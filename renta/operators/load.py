@@ -38,14 +38,26 @@ DEFAULT_BLOCK_ROWS = 100_000
 
 
 def rank_files(files: DataFrame) -> DataFrame:
-    """Files in load order: ``file_rank`` 1, 2, ... by received_at, then file_id."""
+    """Files in load order: ``file_rank`` 1, 2, ... by received_at, then file_id.
+
+    ``unreadable`` (false when absent) marks a file that is missing or malformed:
+    its run closes Fallido with zero counters and none of its lines is read.
+    """
+    unreadable = F.coalesce(F.col("unreadable"), F.lit(False)) if "unreadable" in files.columns else F.lit(False)
     return dense_ids(
-        files.select("file_id", "source_file", "expected_year", "received_at", "header_text"),
+        files.select("file_id", "source_file", "expected_year", "received_at", "header_text",
+                     unreadable.alias("unreadable")),
         ["received_at", "file_id"],
         "file_rank",
     )
 
 
+def readable_lines(lines: DataFrame, files_ranked: DataFrame) -> DataFrame:
+    """The lines of the given files that can be read; one row per file on the small side."""
+    keep = files_ranked.where(~F.col("unreadable")).select("file_id")
+    return lookup(lines, keep, ["file_id"], "left_semi")
+
+
 def _file_info(files_ranked: DataFrame, contract: Sequence[C.ColumnRule]) -> DataFrame:
     cols = [c.name for c in contract]
     presence = header_presence(files_ranked.select("file_id", "header_text"), cols)
@@ -289,6 +301,12 @@ def summarise_runs(
     total = F.coalesce("lines", F.lit(0)).cast("bigint")
     valid = F.coalesce("valid", F.lit(0)).cast("bigint")
     invalid = (total - valid).cast("bigint")
+    failed = F.col("unreadable")
+    done = F.when(invalid > 0, F.lit(C.RUN_DONE_WITH_ERRORS)).otherwise(F.lit(C.RUN_DONE))
+    summary = F.format_string(
+        "File %s: %d rows, %d processed, %d valid stored, %d invalid or not stored.",
+        F.col("source_file"), total, total, valid, invalid,
+    )
     return runs.select(
         "file_id",
         "file_rank",
@@ -296,15 +314,13 @@ def summarise_runs(
         F.col("source_file").alias("nombrearchivo"),
         _run_start(start_ts, first_rank).alias("fechahorainicio"),
         F.lit(end_ts).cast("timestamp_ntz").alias("fechahorafin"),
-        F.when(invalid > 0, F.lit(C.RUN_DONE_WITH_ERRORS)).otherwise(F.lit(C.RUN_DONE)).alias("estadogeneral"),
+        F.when(failed, F.lit(C.RUN_FAILED)).otherwise(done).alias("estadogeneral"),
         total.alias("totalregistrosarchivo"),
         total.alias("registrosprocesados"),
         valid.alias("registrosvalidoscargados"),
         invalid.alias("registrosinvalidos"),
-        F.format_string(
-            "File %s: %d rows, %d processed, %d valid stored, %d invalid or not stored.",
-            F.col("source_file"), total, total, valid, invalid,
-        ).alias("mensaje"),
+        F.when(failed, F.concat(F.lit("Could not read "), F.col("source_file"), F.lit(".")))
+        .otherwise(summary).alias("mensaje"),
         (user if user is not None else session_user()).alias("usuarioejecucion"),
     )
 

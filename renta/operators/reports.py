@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renta import contract as C
+from renta.operators.joins import lookup
 
 LOG_COLUMNS = C.columns_of(C.RUN_LOG)
 
@@ -42,6 +43,7 @@ def status_counts(declarations: DataFrame, errors: DataFrame, run_id: int = 2) -
 
 def error_frequency(errors: DataFrame, log: DataFrame) -> DataFrame:
     """Error codes of the most recent run, most frequent first."""
+    # The latest run id is a one-row aggregate: a proven-small broadcast.
     latest = errors.join(F.broadcast(_latest_logid(log)), "logid_fk", "left_semi")
     return (
         latest.groupBy("codigoerror")
@@ -84,8 +86,9 @@ def fact_count(fact: DataFrame) -> DataFrame:
 def _with_dims(fact: DataFrame, taxpayers: DataFrame | None, years: DataFrame | None, quality: DataFrame | None) -> DataFrame:
     out = fact
     if years is not None:
-        out = out.join(F.broadcast(years), "tiempo_key")
+        out = lookup(out, years, ["tiempo_key"], "inner")
     if quality is not None:
+        # The quality dimension has four fixed rows.
         out = out.join(F.broadcast(quality), "calidad_key")
     if taxpayers is not None:
         out = out.join(taxpayers, "contribuyente_key")
@@ -137,6 +140,7 @@ def avg_tax_by_quality(fact: DataFrame, years: DataFrame, quality: DataFrame,
 
 def top_losses(fact: DataFrame, taxpayers: DataFrame, years: DataFrame, year: int = 2015, k: int = 5) -> DataFrame:
     """The k taxpayers with the largest summed positive tax loss in ``year``."""
+    # One fiscal year has one time key: a proven-small broadcast.
     in_year = F.broadcast(years.where(F.col(C.YEAR) == year).select("tiempo_key"))
     losses = fact.where(F.col("pfe_c_aa") > 0).join(in_year, "tiempo_key", "left_semi")
     # Aggregate on the surrogate key first, then attach the natural key to the few survivors.

@@ -18,7 +18,8 @@ from renta.sources.tables import read_sources
 
 
 def dashboard_rows(w: W.Warehouse) -> DataFrame:
-    fact = w.fact.join(F.broadcast(w.dim_time), "tiempo_key").join(F.broadcast(w.dim_quality), "calidad_key")
+    # The quality dimension has four fixed rows; the others are joined by size-checked lookups.
+    fact = lookup(w.fact, w.dim_time, ["tiempo_key"], "inner").join(F.broadcast(w.dim_quality), "calidad_key")
     joined = lookup(fact, w.dim_taxpayer, ["contribuyente_key"], "inner")
     return joined.select(
         "declaracion_key", C.RFC, C.YEAR, "estado_validacion", "codigo_error_principal", *C.MEASURES

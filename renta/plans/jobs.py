@@ -317,7 +317,7 @@ def load_counts(plan: LoadPlan) -> DataFrame:
 def warehouse_counts(plan: LoadPlan, years: tuple[int, int] = (2014, 2015)) -> DataFrame:
     """One row: declarations, taxpayers, years, facts of two years and declarations dropped."""
     w = W.rebuild(plan.declarations, plan.errors)
-    fact_years = w.fact.join(F.broadcast(w.dim_time), "tiempo_key")
+    fact_years = lookup(w.fact, w.dim_time, ["tiempo_key"], "inner")
     y1, y2 = years
     facts = fact_years.agg(
         F.count_if(F.col(C.YEAR) == y1).cast("bigint").alias(f"facts_{y1}"),

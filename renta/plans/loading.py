@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renta import contract as C
-from renta.operators.joins import lookup
 from renta.operators.load import (
     DEFAULT_BLOCK_ROWS, FILE_SCOPE, LoadedBatch, classify, number_batch, opening_records,
-    prepare_lines, rank_files, summarise_runs,
+    prepare_lines, rank_files, readable_lines, summarise_runs,
 )
+from renta.operators.joins import lookup
+from renta.operators.keys import dense_ids
+from renta.sources.csv import read_files
 from renta.sources.store import Store, now
 
 RUN_COLUMNS = [
@@ -70,7 +72,7 @@ def load_batch(
         stop_hook("opened", batch)
 
     stored_keys = store.read(C.DECLARATIONS).select(C.RFC, C.YEAR)
-    batch_lines = lookup(lines, files_b.select("file_id"), ["file_id"], "left_semi")
+    batch_lines = readable_lines(lines, files_b)
     cached: list = [files_b]
     prepared = prepare_lines(batch_lines, files_b, options.contract, options.scope, options.block_rows, cached)
     classified = classify(prepared, stored_keys)
@@ -115,7 +117,8 @@ def load_files(
     at = now()
     for batch in store.open_batches(job):
         store.abandon_batch(batch, job, at)
-    files = files.select("file_id", "source_file", "expected_year", "received_at", "header_text")
+    wanted = ["file_id", "source_file", "expected_year", "received_at", "header_text", "unreadable"]
+    files = files.select(*[c for c in wanted if c in files.columns])
     ranked = _files_in_order(files, store.closed_files(job)).checkpoint(eager=True)
     n = ranked.count()
     per = max(1, options.files_per_batch)
@@ -125,6 +128,33 @@ def load_files(
     return run_results(store, job)
 
 
+def load_csv_folder(
+    store: Store,
+    manifest: DataFrame,
+    paths: str | Sequence[str],
+    options: LoadOptions | None = None,
+    job: str | None = None,
+) -> DataFrame:
+    """Load the headed CSV files listed in ``manifest`` (file_id, source_file,
+    expected_year, received_at), read from ``paths``, one run each in arrival order.
+
+    A listed file that is absent, or has a line with more fields than its
+    header, closes its run Fallido with zero counters and stores nothing.
+    Lines get ids in file order within each file.
+    """
+    lines, headers = read_files(store.spark, paths)
+    found = headers.select("source_file", F.concat_ws(",", "header").alias("_header"), "malformed")
+    listed = manifest.select("file_id", "source_file", "expected_year", "received_at")
+    files = lookup(listed, found, ["source_file"], "left").select(
+        "file_id", "source_file", "expected_year", "received_at",
+        F.coalesce("_header", F.lit("")).alias("header_text"),
+        F.coalesce("malformed", F.lit(True)).alias("unreadable"),
+    )
+    keyed = lookup(lines, listed.select("source_file", "file_id"), ["source_file"], "inner")
+    numbered = dense_ids(keyed, ["file_id", "line_no"], "line_id").drop("source_file", "line_no")
+    return load_files(store, files, numbered, options, job)
+
+
 def run_results(store: Store, job: str) -> DataFrame:
     """Status and counters of the committed runs of a load job, one row per file."""
     log = store.read(C.RUN_LOG).where((F.col("record") == "close") & (F.col("job") == job))
@@ -212,6 +242,7 @@ def plan_load(
     first_logid = int(load_log.agg(F.max("logid")).first()[0] or 0)
     ranked = rank_files(files).withColumn("logid", (F.lit(first_logid) + F.col("file_rank")).cast("bigint"))
     ranked = ranked.checkpoint(eager=True)
-    prepared = prepare_lines(lines, ranked, options.contract, options.scope, options.block_rows)
+    prepared = prepare_lines(readable_lines(lines, ranked), ranked, options.contract, options.scope,
+                             options.block_rows)
     classified = classify(prepared, stored_returns.select(C.RFC, C.YEAR))
     return LoadPlan(ranked, classified, stored_returns, stored_errors, load_log, at)

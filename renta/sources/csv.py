@@ -24,10 +24,21 @@ from renta import contract as C
 from renta.operators.joins import lookup
 
 MAX_FIELDS = 100
-# An impossible null marker keeps empty fields as "" so they differ from absent ones.
+# An impossible null marker, so that no field text is mistaken for a null.
 _NO_NULL = "\u0000"
 
 
+def _width(fields):
+    """Position of the last non-empty field: the row's width, as far as it can be seen.
+
+    Empty unquoted fields read as null, so an extra field that is itself empty
+    does not count.
+    """
+    present = F.transform(fields, lambda x: x.isNotNull())
+    last = F.size(fields) - F.array_position(F.reverse(present), F.lit(True)) + 1
+    return F.when(F.array_contains(present, True), last).otherwise(F.lit(0))
+
+
 def _raw(spark: SparkSession, paths: str | Sequence[str], max_fields: int) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_fields)])
     reader = (
@@ -67,13 +78,13 @@ def read_files(spark: SparkSession, paths: str | Sequence[str], max_fields: int
     first = raw.groupBy("_path").agg(F.min("_mid").alias("_first"))
     with_first = lookup(raw, first, ["_path"], "inner")
     header_rows = with_first.where(F.col("_mid") == F.col("_first")).select(
-        "_path", "source_file", F.filter("_fields", lambda x: x.isNotNull()).alias("header")
+        "_path", "source_file", F.slice("_fields", 1, _width(F.col("_fields"))).alias("header")
     )
     idx = [F.array_position(F.transform("header", lambda x: F.lower(x)), c).alias(f"_i_{c}") for c in columns]
     headers = header_rows.select("_path", "source_file", "header", F.size("header").alias("n_header"), *idx)
     data = with_first.where(F.col("_mid") != F.col("_first")).select(
         "_path", "_fields", (F.col("_mid") - F.col("_first")).alias("line_no"),
-        F.size(F.filter("_fields", lambda x: x.isNotNull())).alias("n_fields"),
+        _width(F.col("_fields")).alias("n_fields"),
     )
     bound = lookup(data, headers.drop("source_file", "header"), ["_path"], "inner")
     values = []
@@ -95,7 +106,7 @@ def read_return_csv(spark: SparkSession, paths: str | Sequence[str], max_fields:
     """The lines of every well-formed file: source_file, line_no and the 38 contract columns as text."""
     lines, headers = read_files(spark, paths, max_fields)
     good = headers.where(~F.col("malformed")).select("source_file")
-    return lines.join(F.broadcast(good), "source_file", "left_semi")
+    return lookup(lines, good, ["source_file"], "left_semi")
 
 
 def malformed_files(spark: SparkSession, paths: str | Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
