@@ -62,18 +62,32 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes, offsets, vocabulary
 
 
+_IN_USE: list[WordValues | WordLists] = []
+
+
+def _take_turn(table: WordValues | WordLists) -> None:
+    """A Python worker serves one job after another: only the table in use keeps its words."""
+    if _IN_USE and _IN_USE[0] is not table:
+        _IN_USE[0].clear()
+    _IN_USE[:] = [table]
+
+
 class WordValues:
     """A fixed number of values per distinct word, remembered between batches of one Python worker."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 300_000):
         self.compute, self.limit = compute, limit
+        self.clear()
+
+    def clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.values: np.ndarray | None = None
 
     def of(self, words: list[str]) -> np.ndarray:
         """Values of ``words``, in order."""
+        _take_turn(self)
         if len(self.rows) > self.limit:  # only saves work: forgotten words are computed again
-            self.rows, self.values = {}, None
+            self.clear()
         known = self.rows
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new or self.values is None:
@@ -86,7 +100,7 @@ class WordValues:
 class WordLists:
     """A list of numbers per distinct word (such as its token ids), remembered between batches."""
 
-    def __init__(self, compute: Callable[[list[str]], list[list[int]]], dtype=np.int32, limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list[list[int]]], dtype=np.int32, limit: int = 300_000):
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self.clear()
 
@@ -94,6 +108,7 @@ class WordLists:
         self.rows: dict[str, int] = {}
         self.flat = np.zeros(0, self.dtype)
         self.starts = np.zeros(1, np.int64)
+        self.used = np.zeros(0, np.int32)
 
     def index(self, words: list[str]) -> np.ndarray:
         """Row of each word, for ``gather``; rows hold until the next call of ``trim``."""
@@ -105,11 +120,23 @@ class WordLists:
             ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
             self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(made), self.dtype, ends[-1] - len(self.flat))])
             self.starts = np.concatenate([self.starts, ends])
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            self.used = np.concatenate([self.used, np.zeros(len(new), np.int32)])
+        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.used[rows] += 1
+        return rows
 
     def trim(self) -> None:
-        if len(self.rows) > self.limit:
-            self.clear()
+        """Past the limit, forget words that only one batch had, or all if most had more; they are computed again when met."""
+        _take_turn(self)
+        if len(self.rows) <= self.limit:
+            return
+        kept = np.flatnonzero(self.used > 1)
+        words = list(self.rows)
+        flat, starts = self.gather(kept)
+        self.clear()
+        if 2 * len(kept) < self.limit:
+            self.rows = {words[i]: row for row, i in enumerate(kept.tolist())}
+            self.flat, self.starts, self.used = flat, starts, np.ones(len(kept), np.int32)
 
     def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists of ``rows`` one after another, and the offset at which each starts (and the end)."""
