@@ -6,6 +6,8 @@ n-grams within their first (n - needed overlap + k) ones, so only documents
 that do are compared.  A document whose first n-grams are common elsewhere, and
 so would meet many candidates, gets a longer prefix and must share more of it.
 
+* Two sets whose first shared n-gram stands too late to leave enough for the
+  threshold are not compared.
 * Equal sets are joined by a hash of the set, not compared.
 * How common an n-gram is comes from a table of counters of fixed size over all
   documents; it only shapes the order, never the result.
@@ -109,7 +111,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(size: int, percent: int, levels):
-    """(gram, set, n, needed, centre) for the n-grams at the front of each distinct set of a batch."""
+    """(gram, set, n, needed, place) for the n-grams at the front of each distinct set of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = np.frombuffer(levels.value, np.uint8)
@@ -130,12 +132,12 @@ def _prefixes(size: int, percent: int, levels):
                 cost = np.exp2(front[front > usual]).sum()
                 needed = min(overlap, 1 + sum(cost > c for c in COSTS))
                 grams_out.append(order[: base + needed - 1])
-                rows.append((key, n, needed, int(own.sum() * 1000 // n), len(grams_out[-1])))
+                rows.append((key, n, needed, len(grams_out[-1])))
             if rows:
-                key, n, needed, centre, length = (np.array(c) for c in zip(*rows))
+                key, n, needed, length = (np.array(c) for c in zip(*rows))
                 yield pa.record_batch({"gram": _signed(np.concatenate(grams_out)), "set": pa.array(np.repeat(key, length)),
                                        "n": pa.array(np.repeat(n, length)), "needed": pa.array(np.repeat(needed, length)),
-                                       "centre": pa.array(np.repeat(centre, length))})
+                                       "place": pa.array(np.concatenate([np.arange(k) for k in length]))})
 
     return run
 
@@ -180,29 +182,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
               .mapInArrow(_add_up, "block int, levels binary").collect())  # BLOCKS rows of fixed size
     levels = spark.sparkContext.broadcast(b"".join(bytes(r.levels) for r in sorted(blocks)) or bytes(1 << SLOT_BITS))
 
-    front = docs.mapInArrow(_prefixes(size, percent, levels), "gram long, set long, n long, needed long, centre long")
-    hub = "max(struct(centre, set, n, needed)) over (partition by gram)"
-    shared = stored(front.repartition("gram").dropDuplicates(["gram", "set"])
-                    .selectExpr("*", "count(1) over (partition by gram) as met", f"{hub} as hub")
-                    .where("met > 1").drop("met", "centre"), "shared")
-
-    fits = f"100 * least(n, other_n) >= {int(percent)} * greatest(n, other_n)"
-    starred = (shared.where("set != hub.set")
-               .selectExpr("set", "hub.set as other", "n", "hub.n as other_n", "least(needed, hub.needed) as least_shared")
-               .where(fits).groupBy("set", "other", "least_shared").count().where("count >= least_shared")
+    front = docs.mapInArrow(_prefixes(size, percent, levels), "gram long, set long, n long, needed long, place long")
+    met = (front.repartition("gram").dropDuplicates(["gram", "set"])
+           .selectExpr("*", "count(1) over (partition by gram) as met").where("met > 1"))
+    # What stands before a set's first shared n-gram is in no other set.  The original of a group of copies
+    # shares all of its first n-grams; the more a copy was changed, the fewer.
+    shared = stored(met.selectExpr(
+        "gram", "set", "n", "needed", "n - min(place) over (partition by set) as most",
+        f"count(1) over (partition by set) / (n - ceil({int(percent)} * n / 100) + needed) as central"), "shared")
+    hubs = shared.selectExpr("set", "n", "needed", "most", "max(struct(central, set, n, needed, most)) over (partition by gram) as hub")
+
+    # Within the prefixes, `count` n-grams are shared; all others stand behind the prefix of one of the two.
+    enough = f"count >= least_shared and {100 + int(percent)} * (count + behind) >= {int(percent)} * both"
+    reach = (f"greatest(ceil({int(percent)} * n / 100) - needed, ceil({int(percent)} * other_n / 100) - other_needed) as behind",
+             "least(needed, other_needed) as least_shared", "n + other_n as both")
+    fits = f"{100 + int(percent)} * least(most, other_most) >= {int(percent)} * (n + other_n)"
+    starred = (hubs.where("set != hub.set")
+               .selectExpr("set", "hub.set as other", "n", "hub.n as other_n", "most", "hub.most as other_most", "needed", "hub.needed as other_needed")
+               .where(fits).selectExpr("set", "other", *reach).groupBy("set", "other", "behind", "least_shared", "both").count().where(enough)
                .groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
                .selectExpr("least(set, other) as a", "greatest(set, other) as b").distinct().checkpoint())
     first = _verified(starred, docs, sets, size, percent).checkpoint()
     parts = connected_components(first)
 
-    labelled = shared.drop("hub").join(parts.withColumnRenamed("id", "set"), "set", "left").selectExpr(
-        "gram", "set", "n", "needed", "coalesce(component, set) as part").withColumns(
+    labelled = shared.join(parts.withColumnRenamed("id", "set"), "set", "left").selectExpr(
+        "gram", "set", "n", "needed", "most", "coalesce(component, set) as part").withColumns(
         {"low": F.expr("min(part) over (partition by gram)"), "high": F.expr("max(part) over (partition by gram)")})
     apart = stored(labelled.where("low != high").drop("low", "high"), "apart")
-    other = apart.selectExpr("gram", "set as other", "n as other_n", "needed as other_needed", "part as other_part")
+    other = apart.selectExpr("gram", "set as other", "n as other_n", "most as other_most", "needed as other_needed", "part as other_part")
     crossed = (apart.join(other, "gram").where("set < other and part != other_part").where(fits)
-               .selectExpr("set as a", "other as b", "least(needed, other_needed) as least_shared")
-               .groupBy("a", "b", "least_shared").count().where("count >= least_shared").select("a", "b")
+               .selectExpr("set as a", "other as b", *reach)
+               .groupBy("a", "b", "behind", "least_shared", "both").count().where(enough).select("a", "b")
                .join(starred, ["a", "b"], "left_anti").checkpoint())
     links = first.union(_verified(crossed, docs, sets, size, percent))
 
