@@ -50,16 +50,21 @@ def q(name: str) -> str:
     return f"`{name}`"
 
 
+def trimmed_sql(column_sql: str) -> str:
+    """The text without white space (blanks, tabs, line and page breaks) around it."""
+    return rf"trim(BOTH ' \t\n\r\u000B\u000C' FROM {column_sql})"
+
+
 def blank_sql(col: str) -> str:
     """True for null, empty-after-trim or a not-available token."""
     c = q(col)
-    return f"({c} IS NULL OR trim({c}) = '' OR {c} IN ({_TOKENS_SQL}))"
+    return f"({c} IS NULL OR {trimmed_sql(c)} = '' OR {c} IN ({_TOKENS_SQL}))"
 
 
 def number_text_sql(col: str) -> str:
     """The trimmed text when it is a well-formed number, else null."""
     c = q(col)
-    return f"CASE WHEN trim({c}) RLIKE '{NUMBER_PATTERN}' THEN trim({c}) END"
+    return f"CASE WHEN {trimmed_sql(c)} RLIKE '{NUMBER_PATTERN}' THEN {trimmed_sql(c)} END"
 
 
 def wide_decimal_sql(text_sql: str, scale: int = 10) -> str:
@@ -77,13 +82,13 @@ def key_sql(col: str, storage_type: str) -> tuple[str, str]:
 
     ``'123.0'`` and ``' 123 '`` give 123 and ``ok``; a fractional or
     out-of-range number gives null and ``not_integer``; null or unparseable
-    text gives null and ``missing``.  18 decimals keep the fraction test exact;
-    a number with more than 20 integer digits is out of range for both types.
+    text gives null and ``missing``.  A fraction written out is tested on the
+    text, however small; 18 decimals are kept for numbers with an exponent.  A number with more than 20 integer digits is out of range for both types.
     """
     lo, hi = INT_RANGES[storage_type]
     text = number_text_sql(col)
     wide = wide_decimal_sql(text, 18)
-    ok = (f"({wide} IS NOT NULL AND {wide} % 1 = 0 "
+    ok = (f"({wide} IS NOT NULL AND {wide} % 1 = 0 AND NOT ({text}) RLIKE '[.]0*[1-9][0-9]*$' "
           f"AND {wide} BETWEEN CAST('{lo}' AS DECIMAL(20,0)) AND CAST('{hi}' AS DECIMAL(20,0)))")
     value = f"CASE WHEN {ok} THEN CAST(CAST({wide} AS DECIMAL(38,0)) AS {storage_type}) END"
     state = (f"CASE WHEN ({text}) IS NULL THEN '{KEY_MISSING}' WHEN {ok} THEN '{KEY_OK}' "
@@ -106,10 +111,6 @@ def amount_sql(text_col: str, wide_col: str) -> tuple[str, str, str]:
     return value, stored, overflow
 
 
-def is_blank(raw: Column) -> Column:
-    return raw.isNull() | (F.trim(raw) == "") | raw.isin(*NULL_TOKENS)
-
-
 def parse_key(col: str, storage_type: str) -> tuple[Column, Column]:
     value, state = key_sql(col, storage_type)
     return F.expr(value), F.expr(state)

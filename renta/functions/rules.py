@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from renta import contract as C
-from renta.functions.parsing import KEY_MISSING, KEY_NOT_INTEGER, plain_decimal_sql, q
+from renta.functions.parsing import KEY_MISSING, KEY_NOT_INTEGER, plain_decimal_sql, q, trimmed_sql
 
 VIOLATION = T.StructType(
     [
@@ -51,7 +51,7 @@ def violations_sql(
             raw, value, state = (q(x) for x in keys[name])
             if rule.required:
                 items.append(_violation(f"{state} = '{KEY_MISSING}'", name, C.E_REQUIRED, raw))
-            items.append(_violation(f"{state} = '{KEY_NOT_INTEGER}'", name, C.E_TYPE, f"trim({raw})"))
+            items.append(_violation(f"{state} = '{KEY_NOT_INTEGER}'", name, C.E_TYPE, trimmed_sql(raw)))
             if rule.expects_load_year:
                 items.append(_violation(f"{value} <> {q(expected_year)}", name, C.E_UNEXPECTED, value))
             continue

@@ -14,7 +14,7 @@ from renta import contract as C
 from renta.operators import reports
 from renta.operators import warehouse as W
 from renta.operators.load import rank_files
-from renta.plans.loading import LoadOptions, load_batch, load_files, new_job, run_results
+from renta.plans.loading import LoadOptions, load_batch, load_files, new_job
 from renta.session import configure
 from renta.sources.store import Store, append_warehouse, publish_warehouse, scratch_root
 from renta.sources.tables import COLUMN_RULES, Sources, read_sources, read_table
@@ -46,6 +46,13 @@ def rebuild_into(store: Store, unmapped: str = W.DROP) -> W.Warehouse:
     return built
 
 
+def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the warehouse's dimensions and fact in one publish; the new fact."""
+    store, _ = open_store(spark, source_dir)
+    rebuild_into(store)
+    return store.table(C.FACT)
+
+
 def load_return_file(spark: SparkSession, source_dir: str, file_id: int | None = None) -> DataFrame:
     """Load one file (default: the earliest to arrive) as one audited run; one row per line."""
     store, s = open_store(spark, source_dir)
@@ -122,7 +129,7 @@ def cascade_delete_in(store: Store, runs: DataFrame | None = None, declarations:
     store.replace({
         C.ERRORS: errors,
         C.DECLARATIONS: store.table(C.DECLARATIONS).join(declarations, "id_declaracion", "left_anti"),
-        C.RUN_LOG: store.log().join(runs, "logid", "left_anti").withColumn("record", F.lit("base")),
+        C.RUN_LOG: store.log().join(runs, "logid", "left_anti"),
     })
 
 
@@ -160,7 +167,3 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     added = W.merge_increment(warehouse_from_store(store), new_decl, store.table(C.ERRORS))
     append_warehouse(store, {C.DIM_TAXPAYER: added.dim_taxpayer, C.DIM_TIME: added.dim_time, C.FACT: added.fact})
     return store.table(C.FACT)
-
-
-def run_statuses(store: Store, job: str) -> DataFrame:
-    return run_results(store, job)

@@ -14,6 +14,8 @@ KEYS = [
     ("N/D", None, "missing"), ("ñandú", None, "missing"), ("NaN", None, "missing"), ("inf", None, "missing"),
     ("１２３", None, "missing"), ("12,5", None, "missing"), ("", None, "missing"), (None, None, "missing"),
     ("   ", None, "missing"), ("-7", -7, "ok"),
+    ("\t123\r\n", 123, "ok"), ("\t \n", None, "missing"), ("0.99999999999999999999", None, "not_integer"),
+    ("5." + "0" * 25, 5, "ok"), ("7.00000000000000000001", None, "not_integer"),
 ]
 
 YEARS = [("2014", 2014, "ok"), ("2014.0", 2014, "ok"), ("2014.7", None, "not_integer"),
@@ -27,6 +29,7 @@ AMOUNTS = [
     ("-0.00005", Decimal("-0.00005"), Decimal("-0.0001"), "ok"),
     ("1.5E3", Decimal(1500), Decimal(1500), "ok"),
     (" 12.5 ", Decimal("12.5"), Decimal("12.5"), "ok"),
+    ("\t12.5\n", Decimal("12.5"), Decimal("12.5"), "ok"),
     ("0.000000000049", Decimal(0), Decimal(0), "ok"),
     ("9999999999999999.99995", Decimal("9999999999999999.99995"), None, "overflow"),
     ("9999999999999999.9999", Decimal("9999999999999999.9999"), Decimal("9999999999999999.9999"), "ok"),
