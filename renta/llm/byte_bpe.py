@@ -115,7 +115,7 @@ _TABLES: dict[str, WordLists] = {}
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts one after another, and the offset of each text's ids (and the end)."""
-    table = _TABLES.setdefault(path, WordLists(load(path).encode_chunks, limit=400_000))
+    table = _TABLES.setdefault(path, WordLists(load(path).encode_chunks, limit=250_000))
     rows, chunk_offsets = chunk_rows(texts, table)
     ids, id_offsets = table.gather(rows)
     return ids, id_offsets[chunk_offsets]

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text forms a slice of its own.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -75,7 +75,7 @@ def _take_turn(table: WordValues | WordLists) -> None:
 class WordValues:
     """A fixed number of values per distinct word, remembered between batches of one Python worker."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 150_000):
         self.compute, self.limit = compute, limit
         self.clear()
 
@@ -100,7 +100,7 @@ class WordValues:
 class WordLists:
     """A list of numbers per distinct word (such as its token ids), remembered between batches."""
 
-    def __init__(self, compute: Callable[[list[str]], list[list[int]]], dtype=np.int32, limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], list[list[int]]], dtype=np.int32, limit: int = 150_000):
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self.clear()
 
