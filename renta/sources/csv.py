@@ -1,113 +1,108 @@
 """Reading headed yearly CSV files into the contract columns, binding by header name.
 
 Files differ in header case, column order and column set, so a single schema
-cannot bind them.  Every file is read positionally as text (all fields kept
-exactly, blanks and Unicode included), each file's first row is taken as its
-header, and each contract column is picked from the position its lower-cased
-name has in that file's header.  Fields may hold quoted commas, quotes and
-line breaks, so files are read whole (``multiLine``): a file is the unit of
-parallelism, and many files are read in parallel.
-
-A line with more fields than its header makes its file malformed; such files
-are reported by ``malformed_files`` and must not be loaded.
+cannot bind them.  Every record is read as its raw text and split into fields
+here, so files may have any number of columns and an extra field counts even
+when it is empty.  Each contract column is then picked from the position that
+its lower-cased name has in its file's header.
+
+Files are read in parallel blocks of lines.  Only files with a line break inside
+quotes are read whole, one task each.  The records are written to the checkpoint
+folder once, and the order of rows comes from that one scan.
+
+A line with more fields than its header makes its file malformed; ``read_files``
+marks such files, and they must not be loaded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from renta import contract as C
 from renta.operators.joins import lookup
 
-MAX_FIELDS = 100
-# An impossible null marker, so that no field text is mistaken for a null.
-_NO_NULL = "\u0000"
+# A quoted field, inner quotes doubled.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 
-def _width(fields):
-    """Position of the last non-empty field: the row's width, as far as it can be seen.
+def split_fields(record: Column) -> Column:
+    """The fields of a CSV record as text, without their enclosing quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}|[^,]*+)"), F.lit(1))
+    plain = F.transform(found, lambda x: F.when(
+        x.rlike('(?s)^".*"$'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    return F.when(record.contains('"'), plain).otherwise(F.split(record, ",", -1))
 
-    Empty unquoted fields read as null, so an extra field that is itself empty
-    does not count.
-    """
-    present = F.transform(fields, lambda x: x.isNotNull())
-    last = F.size(fields) - F.array_position(F.reverse(present), F.lit(True)) + 1
-    return F.when(F.array_contains(present, True), last).otherwise(F.lit(0))
-
-
-def _raw(spark: SparkSession, paths: str | Sequence[str], max_fields: int) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_fields)])
-    reader = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL)
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-    )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+
+def _placed(df: DataFrame, record: Column) -> DataFrame:
+    """Records with their file, the block of it that they were read from, and their order of reading."""
     name = F.col("source_file") if "source_file" in df.columns else F.col("_metadata.file_name")
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_fields)])
     return df.select(
-        name.alias("source_file"),
-        F.col("_metadata.file_path").alias("_path"),
-        fields.alias("_fields"),
+        name.alias("source_file"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"), record.alias("_record"),
         F.monotonically_increasing_id().alias("_mid"),
     )
 
 
-def read_files(spark: SparkSession, paths: str | Sequence[str], max_fields: int = MAX_FIELDS,
+def _records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every non-empty record of the files, the header included."""
+    texts = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    by_line = _placed(texts.where(F.col("value") != ""), F.col("value")).checkpoint()
+    # What is left of a line without its complete quoted fields shows whether one stays open.
+    rest = F.regexp_replace("_record", f"(^|,){_QUOTED}", "$1")
+    broken = by_line.where(F.col("_record").contains('"') & rest.rlike('(^|,)"')).select("_path", "source_file").distinct()
+    broken = broken.checkpoint()
+    # The driver lists the input files anyway; these are some of them.
+    whole = {r["_path"]: r["source_file"] for r in broken.collect()}
+    if not whole:
+        return by_line
+    # With one column in the schema, any longer record is handed over as its raw text.
+    rows = (
+        spark.read.schema("_first string, _raw string")
+        .option("columnNameOfCorruptRecord", "_raw").option("columnPruning", "false")
+        .option("multiLine", "true").option("quote", '"').option("escape", '"')
+        .csv(list(whole))
+    )
+    single = F.concat(F.lit('"'), F.replace("_first", F.lit('"'), F.lit('""')), F.lit('"'))
+    by_file = _placed(rows, F.coalesce("_raw", single, F.lit(""))).drop("source_file")
+    by_file = lookup(by_file, broken, ["_path"], "inner").select(by_line.columns).checkpoint()
+    return lookup(by_line, broken.select("_path"), ["_path"], "left_anti").unionByName(by_file)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``line_no``: 0 for the header of a file, then 1, 2, ... in file order."""
+    # One task reads a block from start to end, so its rows have consecutive ids.
+    blocks = records.groupBy("_path", "_block").agg(F.min("_mid").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    before = F.expr("sum(_n) OVER (PARTITION BY _path ORDER BY _block) - _n")
+    starts = blocks.select("_path", "_block", (before - F.col("_from")).alias("_shift"))
+    return lookup(records, starts, ["_path", "_block"], "inner").withColumn(
+        "line_no", (F.col("_mid") + F.col("_shift")).cast("bigint"))
+
+
+def read_files(spark: SparkSession, paths: str | Sequence[str],
                columns: Sequence[str] = C.CONTRACT_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(lines, headers): one row per data line, and one row per file with its header facts.
 
-    ``lines`` has source_file, line_no (1-based in file order), ``n_fields`` and
-    the contract columns as text, empty fields null.  ``headers`` has, per
-    file, the header fields, their count and ``malformed`` (some line has more
-    fields than the header, or reaches ``max_fields``).
+    ``lines`` has source_file, line_no (1-based in file order) and the contract
+    columns as text, empty fields null.  ``headers`` has, per file, the header
+    fields, their count and ``malformed`` (some line has more fields than the header).
     """
-    raw = _raw(spark, paths, max_fields)
-    # A file is never split in multi-line mode, so its rows are consecutive ids
-    # within one partition and the smallest id is its header row.
-    first = raw.groupBy("_path").agg(F.min("_mid").alias("_first"))
-    with_first = lookup(raw, first, ["_path"], "inner")
-    header_rows = with_first.where(F.col("_mid") == F.col("_first")).select(
-        "_path", "source_file", F.slice("_fields", 1, _width(F.col("_fields"))).alias("header")
-    )
-    idx = [F.array_position(F.transform("header", lambda x: F.lower(x)), c).alias(f"_i_{c}") for c in columns]
-    headers = header_rows.select("_path", "source_file", "header", F.size("header").alias("n_header"), *idx)
-    data = with_first.where(F.col("_mid") != F.col("_first")).select(
-        "_path", "_fields", (F.col("_mid") - F.col("_first")).alias("line_no"),
-        _width(F.col("_fields")).alias("n_fields"),
-    )
-    bound = lookup(data, headers.drop("source_file", "header"), ["_path"], "inner")
-    values = []
-    for c in columns:
-        i = F.col(f"_i_{c}")
-        v = F.when(i > 0, F.element_at("_fields", i.cast("int")))
-        values.append(F.when(v != "", v).alias(c))
-    lines = bound.select("_path", F.col("line_no").cast("bigint"), "n_fields", "n_header", *values)
-    bad = lines.where((F.col("n_fields") > F.col("n_header")) | (F.col("n_fields") >= max_fields)).select(
-        "_path"
-    ).distinct().withColumn("malformed", F.lit(True))
-    headers = headers.join(bad, "_path", "left").withColumn("malformed", F.coalesce("malformed", F.lit(False)))
-    names = headers.select("_path", "source_file")
-    out = lookup(lines, names, ["_path"], "inner").select("source_file", "line_no", *columns)
-    return out, headers.select("source_file", "header", "n_header", "malformed")
-
-
-def read_return_csv(spark: SparkSession, paths: str | Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
+    rows = _numbered(_records(spark, paths)).withColumn("_fields", split_fields(F.col("_record")))
+    heads = rows.where("line_no = 0").select("_path", "source_file", F.col("_fields").alias("header"))
+    names = F.transform("header", F.lower)
+    places = heads.select("_path", F.size("header").alias("n_header"),
+                          *[F.array_position(names, c).cast("int").alias(f"_i_{c}") for c in columns])
+    bound = lookup(rows.where("line_no > 0"), places, ["_path"], "inner")
+    too_long = bound.where(F.size("_fields") > F.col("n_header")).select("_path").distinct()
+    headers = heads.join(too_long.withColumn("malformed", F.lit(True)), "_path", "left").select(
+        "source_file", "header", F.size("header").alias("n_header"), F.coalesce("malformed", F.lit(False)).alias("malformed"))
+    values = [F.expr(f"nullif(CASE WHEN `_i_{c}` > 0 THEN get(_fields, `_i_{c}` - 1) END, '')").alias(c) for c in columns]
+    return bound.select("source_file", "line_no", *values), headers
+
+
+def read_return_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of every well-formed file: source_file, line_no and the 38 contract columns as text."""
-    lines, headers = read_files(spark, paths, max_fields)
-    good = headers.where(~F.col("malformed")).select("source_file")
-    return lookup(lines, good, ["source_file"], "left_semi")
-
-
-def malformed_files(spark: SparkSession, paths: str | Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
-    return read_files(spark, paths, max_fields)[1].where(F.col("malformed")).select("source_file")
+    lines, headers = read_files(spark, paths)
+    return lookup(lines, headers.where(~F.col("malformed")).select("source_file"), ["source_file"], "left_semi")

@@ -29,6 +29,31 @@ def test_binding_quoting_and_long_rows(spark, tmp_path):
     assert bad == {"a.csv": False, "b.csv": True}
 
 
+def test_any_number_of_columns_and_empty_extra_fields(spark, tmp_path):
+    # Made-up files: 105 columns, an extra field that is empty, and a quote inside an unquoted field.
+    extra = [f"x{i}" for i in range(103)]
+    _write(tmp_path, "wide.csv", ",".join(["rfc_anon", *extra, "ejercicio"]) + "\n" + ",".join(["1", *["0"] * 103, "2014"]) + "\n")
+    _write(tmp_path, "extra.csv", "rfc_anon,ejercicio\n1,2014,,\n")
+    _write(tmp_path, "quote.csv", 'rfc_anon,ejercicio\n5" tubo,2014\n')
+    lines, headers = read_files(spark, str(tmp_path))
+    rows = {r["source_file"]: (r[C.RFC], r[C.YEAR]) for r in lines.collect()}
+    assert rows["wide.csv"] == ("1", "2014") and rows["quote.csv"] == ('5" tubo', "2014")
+    assert {r["source_file"]: r["malformed"] for r in headers.collect()} == {
+        "wide.csv": False, "extra.csv": True, "quote.csv": False}
+
+
+def test_one_file_is_read_by_several_tasks_in_order(spark, tmp_path):
+    _write(tmp_path, "long.csv", "rfc_anon,ejercicio\n" + "".join(f"{i},2014\n\n" for i in range(1, 20001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        lines, _ = read_files(spark, str(tmp_path))
+        assert lines.where(F.col("line_no").cast("string") == F.col(C.RFC)).count() == lines.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_folder_load_fails_missing_and_malformed_files(spark, tmp_path):
     header = ",".join(C.CONTRACT_COLUMNS)
     amounts = ",".join(["100", "40", "60"] + [""] * (len(C.MEASURES) - 3))
