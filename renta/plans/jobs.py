@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renta import contract as C
+from renta.functions.parsing import key_sql
 from renta.operators import clean, reports
 from renta.operators import warehouse as W
 from renta.operators.joins import lookup
-from renta.operators.load import BLOCK_SCOPE, FILE_SCOPE, outcome_counts
+from renta.operators.load import outcome_counts
 from renta.plans.loading import LoadOptions, LoadPlan, plan_load
 from renta.session import configure
 from renta.sources.tables import COLUMN_RULES, Sources, read_sources, read_table
@@ -31,10 +32,10 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return read_sources(spark, source_dir)
 
 
-def loaded(spark: SparkSession, source_dir: str, scope: str = FILE_SCOPE, block_rows: int = 100_000) -> LoadPlan:
+def loaded(spark: SparkSession, source_dir: str) -> LoadPlan:
     """All incoming files loaded against the prior store, without writing."""
     s = _sources(spark, source_dir)
-    options = LoadOptions(contract=_contract(spark, source_dir), scope=scope, block_rows=block_rows)
+    options = LoadOptions(contract=_contract(spark, source_dir))
     return plan_load(s.files, s.lines, s.stored_returns, s.stored_errors, s.load_log, options)
 
 
@@ -96,37 +97,11 @@ def line_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines that cannot be stored, with the first reason that applies and their raw keys."""
-    lines = loaded(spark, source_dir).lines.where(F.col("outcome") == C.OUT_REJECTED)
-    reason = (
-        F.when((F.col("rfc_state") == "missing") | (F.col("year_state") == "missing"), F.lit("missing_key"))
-        .when((F.col("rfc_state") == "not_integer") | (F.col("year_state") == "not_integer"), F.lit("non_integer_key"))
-        .otherwise(F.lit("overflow"))
-    )
-    return lines.select(
-        "line_id", "file_id", reason.alias("reason"),
-        F.col(C.RFC).alias("rfc_anon_raw"), F.col(C.YEAR).alias("ejercicio_raw"),
-    )
-
-
 def link_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every error the loads log, numbered, with the declaration it links to."""
     return loaded(spark, source_dir).new_errors.select("errorid", "line_id", "codigoerror", "id_declaracion_fk")
 
 
-def new_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declaration rows loading all incoming files appends, with dense ids."""
-    decl = loaded(spark, source_dir).new_declarations
-    return decl.select("id_declaracion", "line_id", *[c for c in C.columns_of(C.DECLARATIONS) if c != "id_declaracion"])
-
-
-def load_all_files_block_scope(spark: SparkSession, source_dir: str, block_rows: int = 100_000) -> DataFrame:
-    """load_all_files with columns pruned per block of lines."""
-    plan = loaded(spark, source_dir, scope=BLOCK_SCOPE, block_rows=block_rows)
-    return plan.runs.select("file_id", "estadogeneral", "registrosvalidoscargados", "registrosinvalidos")
-
-
 def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per file: line outcomes against the run counters, and whether they balance."""
     plan = loaded(spark, source_dir)
@@ -146,17 +121,11 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("balanced", balanced)
 
 
-def run_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The closing audit record of every new run."""
-    return C.conform(loaded(spark, source_dir).runs, C.RUN_LOG)
-
-
 def approx_taxpayers_by_year(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact line counts and estimated distinct taxpayers per file year, to size loads."""
     s = _sources(spark, source_dir)
-    keys = clean.parse_keys(clean.conform_lines(s.lines)).select("line_id", C.RFC)
     files = s.files.select("file_id", "expected_year")
-    lines = clean.conform_lines(s.lines).select("line_id", "file_id").join(keys, "line_id")
+    lines = s.lines.selectExpr("file_id", f"{key_sql(C.RFC, 'bigint')[0]} AS {C.RFC}")
     per_year = lookup(lines, files, ["file_id"], "inner")
     return per_year.groupBy("expected_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -1,7 +1,7 @@
 """Audited loads of return files into the store, in arrival order.
 
-Files are loaded in batches of consecutive runs.  Each batch is one set-based
-Spark job over all its lines (see ``renta.operators.load``) and commits its
+Files are loaded in one batch, or in several of consecutive runs where a long
+load should keep its progress.  Each batch is one set-based Spark job over its own lines (see ``renta.operators.load``) and commits its
 declarations, errors and closing run records together, so a load stopped at
 any moment can be resumed: committed runs are skipped, the runs of the
 stopped batch are closed ``Fallido`` and their files loaded again.  The
@@ -26,7 +26,7 @@ from renta.operators.load import (
 from renta.operators.joins import lookup
 from renta.operators.keys import dense_ids
 from renta.sources.csv import read_files
-from renta.sources.store import Store, now
+from renta.sources.store import Store, now, scratch_root
 
 RUN_COLUMNS = [
     "file_id", "logid", "estadogeneral", "totalregistrosarchivo", "registrosprocesados",
@@ -39,7 +39,8 @@ class LoadOptions:
     contract: Sequence[C.ColumnRule] = C.CONTRACT
     scope: str = FILE_SCOPE
     block_rows: int = DEFAULT_BLOCK_ROWS
-    files_per_batch: int = 1000
+    #: Files committed together; by default all, in one pass over their lines.
+    files_per_batch: int | None = None
 
 
 class StopLoad(Exception):
@@ -91,11 +92,11 @@ def load_batch(
     closing = summarise_runs(loaded.lines, files_b, start_ts, first_rank, end_ts)
     store.commit_batch(
         batch, job,
-        C.conform(loaded.declarations, C.DECLARATIONS),
+        loaded.declarations,
         C.conform(loaded.errors, C.ERRORS),
         closing,
     )
-    for df in cached:
+    for df in [*cached, loaded.lines]:
         df.unpersist()
     return loaded
 
@@ -121,13 +122,25 @@ def load_files(
     files = files.select(*[c for c in wanted if c in files.columns])
     ranked = _files_in_order(files, store.closed_files(job)).checkpoint(eager=True)
     n = ranked.count()
-    per = max(1, options.files_per_batch)
-    for b in range((n + per - 1) // per):
-        lo, hi = b * per + 1, (b + 1) * per
-        load_batch(store, ranked.where(F.col("file_rank").between(lo, hi)), lines, job, options, stop_hook)
+    per = max(1, options.files_per_batch or n)
+    batches = range((n + per - 1) // per)
+    if len(batches) > 1:
+        lines = _split_by_batch(store, ranked, lines, per)
+    for b in batches:
+        own = lines.where(F.col("batch") == b).drop("batch") if len(batches) > 1 else lines
+        load_batch(store, ranked.where(F.col("file_rank").between(b * per + 1, (b + 1) * per)), own, job, options, stop_hook)
     return run_results(store, job)
 
 
+def _split_by_batch(store: Store, ranked: DataFrame, lines: DataFrame, per: int) -> DataFrame:
+    """The lines written once in a folder per batch, so that each batch reads only its own."""
+    batch = F.floor((F.col("file_rank") - 1) / per).cast("int").alias("batch")
+    path = scratch_root(store.spark, "batches")
+    placed = lookup(lines.drop("batch"), ranked.select("file_id", batch), ["file_id"], "inner")
+    placed.write.partitionBy("batch").parquet(path)
+    return store.spark.read.schema(placed.schema).parquet(path)
+
+
 def load_csv_folder(
     store: Store,
     manifest: DataFrame,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from renta import contract as C
 from renta.operators import reports
 from renta.operators import warehouse as W
-from renta.operators.load import rank_files
+from renta.operators.load import BLOCK_SCOPE, DEFAULT_BLOCK_ROWS, rank_files
+from renta.plans import jobs
 from renta.plans.loading import LoadOptions, load_batch, load_files, new_job
 from renta.session import configure
 from renta.sources.store import Store, append_warehouse, publish_warehouse, scratch_root
@@ -82,6 +83,56 @@ def load_all_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_files(store, s.files, s.lines, _options(spark, source_dir))
 
 
+def load_all_files_block_scope(spark: SparkSession, source_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """As load_all_files, with empty and zero columns pruned per block of lines instead of per file."""
+    store, s = open_store(spark, source_dir)
+    runs = load_files(store, s.files, s.lines, _options(spark, source_dir, scope=BLOCK_SCOPE, block_rows=block_rows))
+    return runs.select("file_id", "estadogeneral", "registrosvalidoscargados", "registrosinvalidos")
+
+
+def new_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every incoming file; the declarations that this appended to the store, with their lines."""
+    store, s = open_store(spark, source_dir)
+    last = store.max_id(C.DECLARATIONS, "id_declaracion")
+    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    columns = [c for c in C.columns_of(C.DECLARATIONS) if c != "id_declaracion"]
+    return store.read(C.DECLARATIONS).where(F.col("id_declaracion") > last).select("id_declaracion", "line_id", *columns)
+
+
+def run_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every incoming file; the audit record of each run as the store's log has it."""
+    store, s = open_store(spark, source_dir)
+    last = store.max_id(C.RUN_LOG, "logid")
+    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    return store.table(C.RUN_LOG).where(F.col("logid") > last)
+
+
+def write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the rejected ones of classified lines, all raw columns kept, in a folder per run; what was written.
+
+    ``reason`` is the first that applies: missing_key, non_integer_key, overflow.
+    """
+    def either(state: str):
+        return (F.col("rfc_state") == state) | (F.col("year_state") == state)
+
+    reason = (F.when(either("missing"), "missing_key").when(either("not_integer"), "non_integer_key")
+              .otherwise("overflow"))
+    raw = ", ".join(f"{c} string" for c in C.CONTRACT_COLUMNS)
+    rejected = lines.where(F.col("outcome") == C.OUT_REJECTED).select(
+        "logid", "line_id", "file_id", reason.alias("reason"), F.from_json("raw_dump", raw).alias("raw")
+    ).select("logid", "line_id", "file_id", "reason", "raw.*")
+    # A run's lines go to at most 16 tasks, so that runs have few files and a large run is shared out.
+    rejected.repartition("logid", F.pmod("line_id", F.lit(16))).write.partitionBy("logid").parquet(folder)
+    return lines.sparkSession.read.schema(rejected.schema).parquet(folder)
+
+
+def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set aside the lines that cannot be stored, with the reason, in a quarantine folder per run."""
+    kept = write_quarantine(jobs.loaded(spark, source_dir).lines, scratch_root(spark, "quarantine"))
+    return kept.select("line_id", "file_id", "reason", F.col(C.RFC).alias("rfc_anon_raw"),
+                       F.col(C.YEAR).alias("ejercicio_raw"))
+
+
 def rebuild_store_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purge the store, then load every file again: runs, declarations and errors restart at 1."""
     store, s = open_store(spark, source_dir)
@@ -128,7 +179,7 @@ def cascade_delete_in(store: Store, runs: DataFrame | None = None, declarations:
     )
     store.replace({
         C.ERRORS: errors,
-        C.DECLARATIONS: store.table(C.DECLARATIONS).join(declarations, "id_declaracion", "left_anti"),
+        C.DECLARATIONS: store.read(C.DECLARATIONS).join(declarations, "id_declaracion", "left_anti"),
         C.RUN_LOG: store.log().join(runs, "logid", "left_anti"),
     })
 

@@ -56,13 +56,14 @@ LOG_EXTRA = [
     T.StructField("record", T.StringType()),
 ]
 LOG_SCHEMA = T.StructType(list(C.SCHEMAS[C.RUN_LOG].fields) + LOG_EXTRA)
+# Declarations keep the incoming line that they were loaded from.
+DECLARATION_SCHEMA = T.StructType([*C.SCHEMAS[C.DECLARATIONS].fields, T.StructField("line_id", T.LongType())])
+_STORED = {C.RUN_LOG: LOG_SCHEMA, C.DECLARATIONS: DECLARATION_SCHEMA}
 _RECORD_RANK = {"base": 0, "open": 1, "close": 2, "abandon": 2}
 
-ALL_TABLES = (C.DECLARATIONS, C.RUN_LOG, C.ERRORS, C.DIM_TAXPAYER, C.DIM_TIME, C.DIM_QUALITY, C.FACT)
-
 
 def table_schema(table: str) -> T.StructType:
-    return LOG_SCHEMA if table == C.RUN_LOG else C.SCHEMAS[table]
+    return _STORED.get(table, C.SCHEMAS[table])
 
 
 def now() -> dt.datetime:
@@ -252,10 +253,6 @@ class Store:
         )
 
 
-def store_at(spark: SparkSession, root: str) -> Store:
-    return Store(spark, root)
-
-
 def publish_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """Replace the three dimensions and the fact together; on failure the old ones stay."""
     store.replace({t: tables[t] for t in C.WAREHOUSE_TABLES})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from renta import contract as C
 from renta.operators import warehouse as W
 from renta.plans.loading import LoadOptions, StopLoad, load_files, new_job, plan_load
-from renta.plans.store_jobs import cascade_delete_in, rebuild_into
+from renta.plans.store_jobs import cascade_delete_in, rebuild_into, write_quarantine
 from renta.sources.store import Store, scratch_root
 from tests.helpers import empty_store, files, line, lines
 
@@ -142,3 +142,14 @@ def test_failed_rebuild_keeps_previous_warehouse(spark, inputs):
         store.replace({C.DIM_TAXPAYER: broken.dim_taxpayer, C.DIM_TIME: broken.dim_time,
                        C.DIM_QUALITY: broken.dim_quality, C.FACT: bad_fact})
     assert sorted(tuple(r) for r in store.table(C.FACT).collect()) == before
+
+
+def test_quarantine_keeps_raw_columns_per_run(spark):
+    # Made-up lines: a missing key, a fractional key and a good one.
+    ln = lines(spark, [line(1, 1, None, "2014", it_aa=" 7,5 "), line(2, 1, "12.5", "2014"), line(3, 1, "3", "2014")])
+    plan = plan_load(files(spark, [(1, 2014)]), ln, *empty_store(spark))
+    folder = scratch_root(spark, "quarantine")
+    write_quarantine(plan.lines, folder)
+    kept = {r["line_id"]: r for r in spark.read.parquet(f"{folder}/logid=1").collect()}
+    assert {k: r["reason"] for k, r in kept.items()} == {1: "missing_key", 2: "non_integer_key"}
+    assert kept[1]["it_aa"] == " 7,5 " and kept[1][C.RFC] is None and kept[2][C.RFC] == "12.5"
