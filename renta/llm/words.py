@@ -62,6 +62,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes, offsets, vocabulary
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists flat[starts[r]:starts[r+1]] of ``rows`` one after another, and the offset at which each starts (and the end)."""
+    first = starts[rows]
+    offsets = np.zeros(len(rows) + 1, np.int64)
+    np.cumsum(starts[rows + 1] - first, out=offsets[1:])
+    at = np.repeat(first - offsets[:-1], np.diff(offsets))
+    at += np.arange(offsets[-1])
+    return flat[at], offsets
+
+
 _IN_USE: list[WordValues | WordLists] = []
 
 
@@ -140,9 +150,4 @@ class WordLists:
 
     def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists of ``rows`` one after another, and the offset at which each starts (and the end)."""
-        first = self.starts[rows]
-        offsets = np.zeros(len(rows) + 1, np.int64)
-        np.cumsum(self.starts[rows + 1] - first, out=offsets[1:])
-        at = np.repeat(first - offsets[:-1], np.diff(offsets))
-        at += np.arange(offsets[-1])
-        return self.flat[at], offsets
+        return gather(self.flat, self.starts, rows)

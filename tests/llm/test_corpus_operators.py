@@ -7,11 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from renta.llm import chat, contamination, host_reputation, language_id, mixing, near_duplicates, page_text, prefix_counts, quality
+from renta.llm import byte_bpe, chat, contamination, host_reputation, language_id, mixing, near_duplicates, page_text, prefix_counts, quality
 from renta.llm.tables import scratch_path
 from renta.llm.token_files import WaveletMatrix, read_token_index, write_token_shards
 
@@ -49,6 +50,17 @@ def test_prefix_counts_equal_the_library(docs):
             assert counts[k - 1] == len(library.encode(text[:k], add_special_tokens=False).ids), text[:k]
 
 
+def test_tokens_of_odd_texts_equal_the_library():
+    library, rng = Tokenizer.from_file(BPE), random.Random(8)
+    parts = [*"    \t\n\r'.,;25aetsx", "\x1c", "\x85", "\xa0", "\u200b", "\u3000", "\u0301", "日", "😀", "\n\n", "'re", "'ll", "<|endoftext|>"]
+    texts = ["", "x" * 700, *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(1500))]  # made up for the test
+    ids, at = byte_bpe.encode(pa.array(texts), BPE)
+    prefixes = prefix_counts.count_prefixes(pa.array(texts), BPE).to_pylist()
+    for text, start, stop, counts in zip(texts, at, at[1:], prefixes):
+        assert ids[start:stop].tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert counts == [len(library.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)], text
+
+
 def test_budget_lookups(spark):
     counts = spark.range(1).select(F.array(*map(F.lit, [1, 2, 1, 2, 3])).alias("c"), F.array().cast("array<int>").alias("none"))
     got = counts.select(prefix_counts.tokens_in_prefix(F.col("c"), 2), prefix_counts.tokens_in_prefix(F.col("c"), 9),
