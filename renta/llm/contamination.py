@@ -1,8 +1,10 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
 Words are put into a template: numbers, capitalised words and units become
-typed slots, all others are lower-cased without punctuation.  Windows of the
-template are looked up by hash among those of the benchmark.  An item is found
+typed slots, all others are lower-cased without punctuation.  In a second
+template capitalised words are lower-cased too, so that text in capitals or in
+lower case only is matched by its words.  Windows of both templates are looked
+up by hash among those of the benchmark.  An item is found
 where enough of its words are covered and the slots agree: the same value in
 the item always stands for the same value in the document, and the reverse.
 """
@@ -37,36 +39,47 @@ def _bare(word: str) -> str:
 
 
 def _templated(words: list[str]) -> np.ndarray:
-    """The slot type or hash of each word."""
+    """The slot type or hash of each word: with name slots, and with names lower-cased."""
     made = []
     for word in words:
         bare = _bare(word)
-        made.append(NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if bare.lower() in UNITS else NAME_SLOT if bare[:1].isupper()
-                    else xxhash.xxh3_64_intdigest(bare) | 4)
-    return np.array(made, np.uint64)
+        lower = bare.lower()
+        plain = NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if lower in UNITS else xxhash.xxh3_64_intdigest(lower) | 4
+        made.append((NAME_SLOT if plain > NAME_SLOT and bare[:1].isupper() else plain, plain))
+    return np.array(made, np.uint64).reshape(-1, 2)
 
 
 _TEMPLATES = WordValues(_templated)
 
 
 def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Window hashes and the word each starts at; then all words' template values, text offsets, codes and the vocabulary.
+    """Window hashes and the word each starts at; then whether each word is a slot, text offsets, codes and the vocabulary.
 
-    Windows in which more than half of the words are slots say too little and are left out.
+    Windows in which more than half of the words are slots say too little and
+    are left out.  Those without names are the same in both templates and stand once.
     """
     codes, offsets, vocabulary = split_words(texts)
-    values = _TEMPLATES.of(vocabulary)[codes] if len(codes) else np.zeros(0, np.uint64)
-    n = len(values) - size + 1
+    both = _TEMPLATES.of(vocabulary)[codes] if len(codes) else np.zeros((0, 2), np.uint64)
+    slot, n = both[:, 0] < 4, len(both) - size + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), values, offsets, codes, vocabulary
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), slot, offsets, codes, vocabulary
     odd = np.random.default_rng(5).integers(1, 2**63, size, dtype=np.uint64) | np.uint64(1)
-    mixed, hashes = values ^ (values >> np.uint64(31)), np.zeros(n, np.uint64)
-    for k in range(size):
-        hashes += mixed[k : n + k] * odd[k]
-    slots = np.concatenate([[0], np.cumsum(values < 4)])
-    ends = np.repeat(offsets[1:], np.diff(offsets))[:n]
-    at = np.flatnonzero((np.arange(n) + size <= ends) & (2 * (slots[size:] - slots[:-size]) <= size))
-    return hashes[at], at, values, offsets, codes, vocabulary
+    whole = np.arange(n) + size <= np.repeat(offsets[1:], np.diff(offsets))[:n]
+    names = _in_window(both[:, 0] == NAME_SLOT, size)
+    made = []
+    for values, wanted in ((both[:, 0], whole), (both[:, 1], whole & (names > 0))):
+        at = np.flatnonzero(wanted & (2 * _in_window(values < 4, size) <= size))
+        mixed, hashes = values ^ (values >> np.uint64(31)), np.zeros(n, np.uint64)
+        for k in range(size):
+            hashes += mixed[k : n + k] * odd[k]
+        made.append((hashes[at], at))
+    return *map(np.concatenate, zip(*made)), slot, offsets, codes, vocabulary
+
+
+def _in_window(marked: np.ndarray, size: int) -> np.ndarray:
+    """How many words are marked in the window that starts at each word."""
+    total = np.concatenate([[0], np.cumsum(marked)])
+    return total[size:] - total[:-size]
 
 
 @dataclass
@@ -75,6 +88,7 @@ class Items:
 
     ids: list[int]
     words: list[list[str]]  # without punctuation
+    slots: list[np.ndarray]  # whether each word is a slot
     hashes: np.ndarray  # of windows, ascending
     item: np.ndarray  # index of each window's item
     start: np.ndarray  # its first word in the item
@@ -83,18 +97,24 @@ class Items:
     @classmethod
     def of(cls, rows: list[tuple[int, str]], size: int) -> Items:
         texts = pa.array([text or "" for _, text in rows], pa.string())
-        hashes, at, _, offsets, codes, vocabulary = windows(texts, size)
+        hashes, at, slot, offsets, codes, vocabulary = windows(texts, size)
         item = np.searchsorted(offsets, at, side="right") - 1
         order = np.argsort(hashes, kind="stable")
         maybe = np.zeros(1 << 20, bool)
         maybe[(hashes & np.uint64(2**20 - 1)).astype(np.int64)] = True
         words = [[_bare(vocabulary[c]) for c in codes[a:b]] for a, b in zip(offsets[:-1], offsets[1:])]
-        return cls([i for i, _ in rows], words, hashes[order], item[order], (at - offsets[item])[order], maybe)
+        slots = [slot[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+        return cls([i for i, _ in rows], words, slots, hashes[order], item[order], (at - offsets[item])[order], maybe)
+
+
+def _agree(slots: set[tuple[str, str]]) -> bool:
+    """Whether each value stands for one other, in both directions."""
+    return len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots)
 
 
 def find_items(texts: pa.Array, items: Items, size: int, least_share: float) -> Iterator[tuple[int, int, float, bool]]:
-    """(text, item id, share of the item's words found, whether all slots are unchanged)."""
-    hashes, at, values, offsets, codes, vocabulary = windows(texts, size)
+    """(text, item id, share of the item's words found, whether all slots are unchanged but for capitals)."""
+    hashes, at, _, offsets, codes, vocabulary = windows(texts, size)
     likely = np.flatnonzero(items.maybe[(hashes & np.uint64(2**20 - 1)).astype(np.int64)])
     hashes, at = hashes[likely], at[likely]
     low, high = np.searchsorted(items.hashes, hashes, "left"), np.searchsorted(items.hashes, hashes, "right")
@@ -109,9 +129,10 @@ def find_items(texts: pa.Array, items: Items, size: int, least_share: float) ->
         share = len({i for i, _ in pairs}) / len(words)
         if share < least_share:
             continue
-        slots = {(words[i], _bare(vocabulary[codes[j]])) for i, j in pairs if values[j] < 4}
-        if len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots) or all(a == b for a, b in slots):
-            yield text, items.ids[item], share, all(a == b for a, b in slots)
+        slots = {(words[i], _bare(vocabulary[codes[j]])) for i, j in pairs if items.slots[item][i]}
+        lower = {(a.lower(), b.lower()) for a, b in slots}
+        if _agree(slots) or _agree(lower):
+            yield text, items.ids[item], share, all(a == b for a, b in lower)
 
 
 def benchmark_items(text: Column, items, size: int, least_share: float) -> Column:

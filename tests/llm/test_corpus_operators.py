@@ -156,6 +156,14 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark):
     assert {r.doc_id for r in contamination.decontaminated(docs, bench).collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_items_are_found_in_capitals_and_lower_case(spark):
+    item = "Alice Smith of Green Hill has 12 Red Apples and gives 5 of them to Bob Jones before She walks Home"
+    docs = spark.createDataFrame(list(enumerate([f"x {item.upper()} Y", f"x {item.lower()} y", item.upper().replace("12", "40")])), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {(r.doc_id, r.share, r.unchanged) for r in contamination.contaminated(docs, bench).collect()}
+    assert got == {(0, 1.0, True), (1, 1.0, True), (2, 1.0, False)}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).select("row.source", "size", "source_size", "target", "taken").collect()
     sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s))
