@@ -7,6 +7,7 @@ lower case only is matched by its words.  Windows of both templates are looked
 up by hash among those of the benchmark.  An item is found
 where enough of its words are covered and the slots agree: the same value in
 the item always stands for the same value in the document, and the reverse.
+Each place where a document holds an item is judged by itself.
 """
 
 from __future__ import annotations
@@ -112,27 +113,61 @@ def _agree(slots: set[tuple[str, str]]) -> bool:
     return len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots)
 
 
+def _places(start: np.ndarray, at: np.ndarray, size: int, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Item words and their document words at each place that holds the item, then over the whole document.
+
+    Matched windows belong to one place if they are shifted alike, up to a
+    quarter of the item for words put in or left out.  The whole document
+    counts too, for an item that longer text interrupts.
+    """
+    shift = at - start
+    order = np.argsort(shift, kind="stable")
+    start, at, shift, span = start[order], at[order], shift[order], np.arange(size)
+    if shift[0] < shift[-1]:
+        for middle in np.unique(shift):
+            a, b = np.searchsorted(shift, [middle - n_words // 4, middle + n_words // 4 + 1])
+            near = a + np.argsort(np.abs(shift[a:b] - middle), kind="stable")
+            words, first = np.unique((start[near, None] + span).ravel(), return_index=True)
+            yield words, (at[near, None] + span).ravel()[first]
+    yield (start[:, None] + span).ravel(), (at[:, None] + span).ravel()
+
+
 def find_items(texts: pa.Array, items: Items, size: int, least_share: float) -> Iterator[tuple[int, int, float, bool]]:
-    """(text, item id, share of the item's words found, whether all slots are unchanged but for capitals)."""
+    """(text, item id, share of the item's words found, whether all slots are unchanged but for capitals).
+
+    Of several places of an item in a text, the one with the largest share counts.
+    """
     hashes, at, _, offsets, codes, vocabulary = windows(texts, size)
     likely = np.flatnonzero(items.maybe[(hashes & np.uint64(2**20 - 1)).astype(np.int64)])
     hashes, at = hashes[likely], at[likely]
     low, high = np.searchsorted(items.hashes, hashes, "left"), np.searchsorted(items.hashes, hashes, "right")
-    found: dict[tuple[int, int], set[tuple[int, int]]] = defaultdict(set)
+    found: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
     for k in np.flatnonzero(high > low):
         text = int(np.searchsorted(offsets, at[k], side="right")) - 1
         for w in range(low[k], high[k]):
-            start = int(items.start[w])
-            found[text, int(items.item[w])].update((start + i, int(at[k]) + i) for i in range(size))
-    for (text, item), pairs in found.items():
-        words = items.words[item]
-        share = len({i for i, _ in pairs}) / len(words)
-        if share < least_share:
+            found[text, int(items.item[w])].append((int(items.start[w]), int(at[k])))
+    for (text, item), matched in found.items():
+        words, best = items.words[item], (0.0, False)
+        start, place = np.array(matched, np.int64).T
+        if _covered(start, size) < least_share * len(words):
             continue
-        slots = {(words[i], _bare(vocabulary[codes[j]])) for i, j in pairs if items.slots[item][i]}
-        lower = {(a.lower(), b.lower()) for a, b in slots}
-        if _agree(slots) or _agree(lower):
-            yield text, items.ids[item], share, all(a == b for a, b in lower)
+        for i, j in _places(start, place, size, len(words)):
+            share = len(np.unique(i)) / len(words)
+            if share < least_share or (share, True) <= best:
+                continue
+            slot = items.slots[item][i]
+            slots = {(words[a], _bare(vocabulary[codes[b]])) for a, b in set(zip(i[slot].tolist(), j[slot].tolist()))}
+            lower = {(a.lower(), b.lower()) for a, b in slots}
+            if _agree(slots) or _agree(lower):
+                best = max(best, (share, all(a == b for a, b in lower)))
+        if best[0]:
+            yield text, items.ids[item], *best
+
+
+def _covered(start: np.ndarray, size: int) -> int:
+    """Number of words in windows that start at these words."""
+    start = np.unique(start)
+    return int(np.minimum(np.diff(start), size).sum()) + size
 
 
 def benchmark_items(text: Column, items, size: int, least_share: float) -> Column:

@@ -164,6 +164,18 @@ def test_benchmark_items_are_found_in_capitals_and_lower_case(spark):
     assert got == {(0, 1.0, True), (1, 1.0, True), (2, 1.0, False)}
 
 
+def test_each_place_of_a_benchmark_item_is_judged_by_itself(spark):
+    item = "Alice has 12 apples and gives 5 of them to Bob before she walks home with Alice again"
+    variants = [item.replace("Alice", a).replace("12", b) for a, b in (("Carol", "40"), ("Dave", "12"), ("Carol", "7"), ("Eve", "5"))]
+    mixed = item.replace("Alice again", "Dave again")
+    halves = item.replace("them to", "them " + "and much else happens here " * 9 + "to")
+    texts = [f"{item} {variants[0]}", " ".join(variants), f"{variants[0]} so {mixed}", f"{mixed} {mixed}", halves]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: (r.share, r.unchanged) for r in contamination.contaminated(docs, bench).collect()}
+    assert got == {0: (1.0, True), 1: (1.0, False), 2: (1.0, False), 4: (1.0, True)}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).select("row.source", "size", "source_size", "target", "taken").collect()
     sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s))
