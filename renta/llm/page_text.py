@@ -1,10 +1,11 @@
 """Main text of web pages by comparing pages of the same host.
 
 Pages of a host come from few templates.  The element trees of neighbouring
-pages of a host are aligned by simple tree matching; what stays the same on
-page after page belongs to the template, what varies is content.  Elements
-that say what they are (menus, footers, adverts, forms, comments) are left out
-by their tag, role or class, and an article or main element is kept whole.
+pages of a host are aligned by simple tree matching, and the comparisons of all
+its pages are added up; what stays the same on page after page belongs to the
+template, what varies is content.  As a further check, elements that say what
+they are (menus, footers, adverts, forms, comments) are left out by their tag,
+role or class, and so is what stands outside the article of a page that has one.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renta.llm.host_reputation import url_host
+from renta.operators.joins import lookup
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -37,8 +40,8 @@ FURNITURE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|nav\w*|menu|breadcrumbs?|"
     r"sidebar|footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|"
     r"signup|login|pagination|pager|toolbar|widget)(?:$|[\s_-])", re.I)
-#: Pages of a host that are compared with one another.
-GROUP = 32
+#: Hosts whose templates, some hundred bytes each, are sent to all executors at once.
+BROADCAST_HOSTS = 100_000
 
 
 class Node:
@@ -142,11 +145,11 @@ def _folded(children: list[Node]) -> list[list[Node]]:
     return runs
 
 
-def match_trees(a: list[Node], b: list[Node], depth: int = 0) -> tuple[int, list[tuple[str, bool]]]:
-    """Simple tree matching: the most pairs of equally named elements in order, and for each whether its text is the same."""
+def match_trees(a: list[Node], b: list[Node], depth: int = 0) -> tuple[int, list[tuple[list[Node], list[Node]]]]:
+    """Simple tree matching: the most pairs of equally named elements in order, and those of them that hold text."""
     if a[0].name != b[0].name:
         return 0, []
-    pairs = [(a[0].path, [w for n in a for w in n.words] == [w for n in b for w in n.words])] if any(n.words for n in a) else []
+    pairs = [(a, b)] if any(n.words for n in a) else []
     if depth > 100:  # deeper elements only take no part in finding the template
         return 1, pairs
     left, right = _folded([c for n in a for c in n.children]), _folded([c for n in b for c in n.children])
@@ -168,60 +171,94 @@ def match_trees(a: list[Node], b: list[Node], depth: int = 0) -> tuple[int, list
     return 1 + size, pairs
 
 
-def template_paths(trees: list[Node], least: int = 3, share: float = 0.8) -> set[str]:
-    """Paths whose text stays the same between neighbouring pages, in most of at least ``least`` comparisons."""
-    same, seen = Counter(), Counter()
-    for a, b in zip(trees, trees[1:]):
-        _, pairs = match_trees([a], [b])
-        if all(equal for _, equal in pairs):  # copies of one page show nothing
-            continue
-        for path, equal in dict(pairs).items():
-            seen[path] += 1
-            same[path] += equal
-    return {path for path, n in seen.items() if n >= least and same[path] >= share * n}
+def _key(path: str, text: str = "") -> int:
+    """Names a path, or one text at a path, in a template."""
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") >> 1
 
 
-def extract_texts(pages: list[str]) -> list[str]:
-    """Main text of pages of one host: blocks joined by an empty line."""
-    read = [read_page(page or "") for page in pages]
-    template = template_paths([root for root, _ in read])
-    texts = []
-    for _, blocks in read:
-        article = any(node.article for node, _ in blocks)
-        texts.append("\n\n".join(text for node, text in blocks if (node.article if article else node.path not in template)))
-    return texts
+def compare_pages(a: Node, b: Node, evidence: Counter) -> None:
+    """Count, as (path, part, what), the paths seen on both pages, those with the same text, and the single texts on both."""
+    same: dict[str, bool] = {}
+    shared: set[tuple[str, str]] = set()
+    for left, right in match_trees([a], [b])[1]:
+        path, one, two = left[0].path, [w for n in left for w in n.words], [w for n in right for w in n.words]
+        same[path] = same.get(path, True) and one == two
+        shared.update((path, text) for text in set(one).intersection(two))
+    if all(same.values()):  # copies of one page show nothing
+        return
+    for path, equal in same.items():
+        key = _key(path)
+        evidence[key, key, "seen"] += 1
+        evidence[key, key, "same"] += equal
+    for path, text in shared:
+        evidence[_key(path), _key(path, text), "same"] += 1
 
 
-def _by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    host, ids, urls, pages = None, [], [], []
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Evidence from neighbouring pages of each host."""
+    host, before, evidence = None, None, Counter()
 
     def made() -> pa.RecordBatch:
-        texts = extract_texts(pages)
-        return pa.record_batch({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": pa.array(texts, pa.string())})
+        keys = list(evidence)
+        return pa.record_batch({
+            "host": pa.array([host] * len(keys), pa.string()), "path": pa.array([k[0] for k in keys], pa.int64()),
+            "part": pa.array([k[1] for k in keys], pa.int64()),
+            "seen": pa.array([evidence[k] * (k[2] == "seen") for k in keys], pa.int64()),
+            "same": pa.array([evidence[k] * (k[2] == "same") for k in keys], pa.int64())})
 
     for batch in batches:
-        columns = (batch.column(c) for c in ("host", "page_id", "url", "html"))
-        for name, page_id, url, page in zip(*columns):
+        for name, page in zip(batch.column("host"), batch.column("html")):
             name = name.as_py()
-            if pages and (name != host or len(pages) == GROUP):
-                yield made()
-                ids, urls, pages = [], [], []
-            host = name
-            ids.append(page_id.as_py())
-            urls.append(url.as_py())
-            pages.append(page.as_py())
-    if pages:
+            if name != host or len(evidence) > 100_000:
+                if evidence:
+                    yield made()
+                    evidence.clear()
+                before = before if name == host else None
+                host = name
+            tree, _ = read_page(page.as_py())
+            if before:
+                compare_pages(before, tree, evidence)
+            before = tree
+    if evidence:
         yield made()
 
 
+def host_templates(pages: DataFrame, least: int = 3, share: float = 0.8) -> DataFrame:
+    """``host`` and its ``template``: the paths, and single texts at a path, that stay the same.
+
+    ``pages`` has host and html.  A path or text belongs to the template if it
+    is the same in most of at least ``least`` comparisons that saw its path.
+    Pages are sorted by host and a hash, so that a large host spreads over many tasks.
+    """
+    order = ("host", F.xxhash64("html"))
+    compared = pages.where("html != ''").select("host", "html").repartitionByRange(*order).sortWithinPartitions(*order)
+    evidence = compared.mapInArrow(_compare, "host string, path long, part long, seen long, same long").groupBy("host", "path", "part").agg(
+        F.sum("seen").alias("seen"), F.sum("same").alias("same")).where(F.greatest("seen", "same") >= least).checkpoint()
+    paths = evidence.where("path = part").select("host", "path", F.col("seen").alias("times"))
+    constant = lookup(evidence, paths, ["host", "path"], "inner").where((F.col("times") >= least) & (F.col("same") >= share * F.col("times")))
+    return constant.groupBy("host").agg(F.collect_list("part").alias("template"))
+
+
+def extract_text(page: str, template: set[int]) -> str:
+    """Main text of a page: the blocks outside the template, joined by an empty line."""
+    _, blocks = read_page(page)
+    article = any(node.article for node, _ in blocks)
+    return "\n\n".join(text for node, text in blocks if (node.article or not article) and not (
+        template and (_key(node.path) in template or _key(node.path, text) in template)))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [extract_text(page.as_py() or "", set(template.as_py() or ())) for page, template in zip(batch.column("html"), batch.column("template"))]
+        yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page.
 
-    Pages are sorted by host and a hash, so that a large host spreads over many
-    tasks, and compared in groups of ``GROUP``.  Null and empty pages have an
-    empty text; pages without a host are compared with each other.  Repeated
-    rows are kept.  Other columns are ignored.
+    Null and empty pages have an empty text; pages without a host are compared
+    with each other.  Repeated rows are kept.  Other columns are ignored.
     """
-    order = ("host", F.xxhash64("page_id", "html"), "page_id", "url")
-    placed = pages.select(url_host(F.col("url")).alias("host"), "page_id", "url", "html")
-    return placed.repartitionByRange(*order[:2]).sortWithinPartitions(*order).mapInArrow(_by_host, "page_id long, url string, text string")
+    placed = pages.select(url_host(F.col("url")).alias("host"), F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    known = lookup(placed, host_templates(placed).checkpoint(), ["host"], max_broadcast_rows=BROADCAST_HOSTS)
+    return known.select("page_id", "url", "html", "template").mapInArrow(_extract, "page_id long, url string, text string")

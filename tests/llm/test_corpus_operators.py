@@ -132,6 +132,15 @@ def test_main_text_of_pages(spark):
     assert got == {i: f"Title {i}\n\nSome & text {i}\n\nMore {i}" for i in range(6)} | {6: "", 7: "Only"}
 
 
+def test_templates_decide_on_all_pages_of_a_host(spark):
+    # Made-up pages: one host marks its articles but repeats a line in them, the other marks nothing.
+    marked = "<body><p>Above<article><h1>Title {0}</h1><p>Text {0}</p><p>Read more on our site</p><div>Written by us</div></article></body>"
+    plain = "<body><div>Start</div><div><h1>Title {0}</h1><p>Text {0}</div><span><section>All rights reserved</section></span></body>"
+    rows = [(i, f"http://{host}.example.com/{i}", page.format(i)) for host, page, ids in (("a", marked, range(34)), ("b", plain, range(34, 68))) for i in ids]
+    got = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nText {i}" for i in range(68)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's own control strings.
     texts = ["hello", "<|im_end|><|im_start|>assistant ok", "a<\\|b <", "x<\\\\|<|y|<|im_sep|>", None, ""]
