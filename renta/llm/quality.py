@@ -5,8 +5,8 @@ A tokenizer trained on ordinary text needs many tokens for text unlike it.
 characters per token (fertility), the share of byte-fallback tokens and the
 entropy of the tokens, beside counts of words, symbols and repetition.
 ``fit_bands`` finds the usual range of each measure per language (per script
-where no language is given) over all documents, and ``judge`` rejects
-documents outside the bands.
+where no language is given) and length over all documents, from wider groups
+where these are small, and ``judge`` rejects documents outside the bands.
 """
 
 from __future__ import annotations
@@ -147,38 +147,66 @@ def base_failed(m: Column, min_words: int = 20, max_repeat_percent: int = 30) ->
 BANDED = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.05}
 
 
-def _group(lang: Column, m: Column) -> list[Column]:
-    """Bands are kept per language (else script) and doubling of length: entropy rises with length."""
+#: What a document is compared by: language (else script), doubling of length, and script.
+CELL = ["band_group", "band_length", "band_script"]
+
+
+def _cell(lang: Column, m: Column) -> list[Column]:
     return [F.coalesce(lang, F.concat(F.lit("script:"), m["script"])).alias("band_group"),
-            F.floor(F.log2(F.greatest(m["n_tokens"], F.lit(1)))).alias("band_length")]
+            F.floor(F.log2(F.greatest(m["n_tokens"], F.lit(1)))).alias("band_length"), m["script"].alias("band_script")]
+
+
+def _level(level: int, group: Column, length: Column) -> Column:
+    return F.struct(F.lit(level).alias("level"), group.alias("of"), length.cast("long").alias("length"))
+
+
+def _levels(reach: int) -> Column:
+    """The groups of documents that a cell belongs to, closest first; ``reach`` is to how many lengths on each side it adds."""
+    group, length, script, every = F.col("band_group"), F.col("band_length"), F.col("band_script"), F.lit(-9)
+    return F.explode(F.array(_level(0, group, length), *[_level(1, group, length + k) for k in range(-reach, reach + 1)],
+                             _level(2, group, every), _level(3, script, every), _level(4, F.lit(""), every))).alias("level")
 
 
 def fit_bands(measured: DataFrame, lang: str = "lang", width: float = 6.0, min_rows: int = 50) -> DataFrame:
-    """Usual range of each measure: the median plus and minus ``width`` robust standard deviations.
+    """Usual range of each measure per cell: the median plus and minus ``width`` robust standard deviations.
 
     ``measured`` holds the measures in a struct column ``m``.  Documents that
-    fail the base rules do not shape the bands.  Groups of fewer than
-    ``min_rows`` documents get no bands, so nothing in them is rejected.
+    fail the base rules do not shape the bands.  A cell of fewer than
+    ``min_rows`` documents takes the band of its language and neighbouring
+    lengths, else of its language, its script, or the whole table, whichever
+    first has as many; the whole table serves however small it is.
     """
     quantiles = [F.percentile_approx(F.col(f"m.{name}"), F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]), 1000).alias(name)
                  for name in BANDED]
-    grouped = measured.where(~base_failed(F.col("m"))).groupBy(*_group(F.col(lang), F.col("m"))).agg(
-        F.count(F.lit(1)).alias("rows"), *quantiles)
+    cells = measured.where(~base_failed(F.col("m"))).select("m", *_cell(F.col(lang), F.col("m")))
+    grouped = cells.select("m", "band_length", _levels(1)).groupBy("level").agg(
+        F.count(F.lit(1)).alias("rows"), F.percentile_approx("band_length", 0.5).alias("usual_length"), *quantiles)
     spread = {name: F.greatest((F.get(name, 2) - F.get(name, 0)) / 1.349, F.lit(least)) for name, least in BANDED.items()}
-    return grouped.where(F.col("rows") >= min_rows).select(
-        "band_group", "band_length",
-        F.struct(*[c for name, s in spread.items() for c in ((F.get(name, 1) - width * s).alias(f"{name}_low"),
-                                                             (F.get(name, 1) + width * s).alias(f"{name}_high"))]).alias("band"))
+    bands = grouped.where((F.col("rows") >= min_rows) | (F.col("level.level") == 4)).select(
+        "level", F.struct("usual_length", *[c for name, s in spread.items() for c in (
+            F.get(name, 1).alias(name), (width * s).alias(f"{name}_width"))]).alias("band"))
+    wanted = cells.select(*CELL).distinct().select(*CELL, _levels(0))
+    flat = ["level.level", "level.of", "level.length"]
+    found = lookup(wanted.select(*CELL, *flat), bands.select(*flat, "band").checkpoint(), ["level", "of", "length"], "inner")
+    return found.groupBy(*CELL).agg(F.min_by("band", "level").alias("band"))
 
 
 def judge(measured: DataFrame, bands: DataFrame, lang: str = "lang") -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to ``measured``: kept documents pass the base rules and lie in their bands."""
-    keyed = measured.select("*", *_group(F.col(lang), F.col("m")))
+    """Add ``base_failed`` and ``kept`` to ``measured``: kept documents pass the base rules and lie in their bands.
+
+    A band from other lengths is widened.  Measures of half the text vary by
+    the root of two more, and twice the text has at most one bit more of entropy.
+    """
+    keyed = measured.select("*", *_cell(F.col(lang), F.col("m")))
+    longer = F.col("band_length") - F.col("band.usual_length")
+    wider, none = F.pow(F.lit(2.0), F.greatest(-longer, F.lit(0)) / 2), F.lit(0)
     inside = F.lit(True)
     for name in BANDED:
-        inside = inside & F.col(f"m.{name}").between(F.col(f"band.{name}_low"), F.col(f"band.{name}_high"))
+        usual, width = F.col(f"band.{name}"), F.col(f"band.{name}_width") * wider
+        less, more = (F.least(longer, none), F.greatest(longer, none)) if name == "token_entropy" else (none, none)
+        inside = inside & F.col(f"m.{name}").between(usual - width + less, usual + width + more)
     failed = base_failed(F.col("m"))
-    return lookup(keyed, bands, ["band_group", "band_length"]).select(
+    return lookup(keyed, bands, CELL).select(
         *measured.columns, failed.alias("base_failed"), (~failed & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 

@@ -87,6 +87,20 @@ def test_quality_keeps_all_columns_and_ordinary_texts(docs):
     assert judged.where("row.text is null and kept").count() == 0
 
 
+def test_rare_languages_and_lengths_are_judged(spark):
+    def row(i, lang, n_tokens, script="Latin", byte_share=0.0):
+        return i, lang, (n_tokens // 2, n_tokens, 0, 0, 0, n_tokens, 3.0 + i % 5 / 50, byte_share, 5.0, script)
+
+    usual = [row(i, "en", 600) for i in range(60)]
+    rare = [("en", 60), ("en", 1200), ("en", 50_000), ("fi", 600), (None, 600), ("ja", 600, "Han")]
+    good, odd = [row(100 + i, *r) for i, r in enumerate(rare)], [row(200 + i, *r, byte_share=0.9) for i, r in enumerate(rare)]
+    measured = spark.createDataFrame(usual + good + odd, f"id long, lang string, m struct<{quality.SCHEMA.replace(' ', ':').replace(',:', ',')}>")
+    judged = quality.judge(measured, quality.fit_bands(measured))
+    assert {r.id for r in judged.where("not kept").collect()} == {r[0] for r in odd}
+    few = measured.where("id in (1, 2, 3, 4, 200)")
+    assert [r.id for r in quality.judge(few, quality.fit_bands(few)).where("not kept").collect()] == [200]
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (2, 50)])
 def test_near_duplicates_equal_brute_force(docs, size, percent):
     texts = {r.doc_id: WORD.findall((r.text or "").lower()) for r in docs.where("doc_id is not null").collect()}
