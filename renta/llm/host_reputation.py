@@ -3,7 +3,8 @@
 A host's share of good pages is estimated from labelled pages by empirical
 Bayes: few labels say little, so each host is drawn towards its registered
 domain, that towards its suffix, and that towards all pages.  How strongly is
-estimated from how much the members of each level differ.
+estimated from how much the members of each level differ.  Hosts without labels
+are judged by their registered domain or, without labels there, their suffix.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def _shrunk(level: DataFrame, above: DataFrame, key: str, parent: str) -> DataFr
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """``host``, ``good_share`` and its bounds ``low`` and ``high`` per labelled host.
+    """``good_share`` and its bounds ``low`` and ``high`` per ``level`` (host, domain or suffix) and ``name`` with labels.
 
     ``outcomes`` has a row per labelled page: host and good (boolean).  Rows
     with a null in either are left out.  The bounds lie ``deviations`` standard
@@ -82,22 +83,31 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*add).withColumn("all", F.lit("")), everything, "suffix", "all")
     domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*add), suffixes, "domain", "suffix")
     made = _shrunk(hosts.select("host", "domain", "n", "good"), domains, "host", "domain")
+    levels = made.withColumn("level", F.lit("host"))
+    for level, members in (("domain", domains), ("suffix", suffixes)):
+        levels = levels.unionByName(members.where("name != ''").withColumn("level", F.lit(level)))
     total = F.col("alpha") + F.col("beta")
     width = deviations * F.sqrt(F.col("alpha") * F.col("beta") / (total + 1)) / total
-    return made.select(F.col("name").alias("host"), F.col("mean").alias("good_share"), F.greatest(F.lit(0.0), F.col("mean") - width).alias("low"),
-                       F.least(F.lit(1.0), F.col("mean") + width).alias("high"))
+    return levels.select("level", "name", F.col("mean").alias("good_share"), F.greatest(F.lit(0.0), F.col("mean") - width).alias("low"),
+                         F.least(F.lit(1.0), F.col("mean") + width).alias("high")).checkpoint()
 
 
 def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str, str]], least_good: float = 0.5) -> DataFrame:
-    """Add host, path, rule, verdict and the host's good_share to ``row`` (all columns of a page).
+    """Add host, path, rule, verdict and good_share to ``row`` (all columns of a page).
 
     The longest fitting rule decides.  Otherwise a page is blocked when even
-    the upper bound of its host's good share lies below ``least_good``; hosts
-    without labels and urls without a host are allowed.
+    the upper bound of the good share lies below ``least_good``, by the closest
+    of host, domain and suffix that has labels; pages without any are allowed.
     """
     everything = F.struct(*[F.col(f"`{c}`") for c in pages.columns])
     placed = pages.select(everything.alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    known = lookup(placed.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("match")), reputation, ["host"])
-    learned = F.when(F.col("high") < least_good, "block").otherwise("allow")
+    known = placed.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("match"),
+                          domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"))
+    levels = ("host", "domain", "suffix")
+    for level in levels:
+        share = F.struct("good_share", "high").alias(f"{level}_share")
+        known = lookup(known, reputation.where(F.col("level") == level).select(F.col("name").alias(level), share), [level])
+    closest = F.coalesce(*[F.col(f"{level}_share") for level in levels])
+    learned = F.when(closest["high"] < least_good, "block").otherwise("allow")
     return known.select("row", "host", "path", F.col("match.rule").alias("rule"),
-                        F.coalesce("match.verdict", learned).alias("verdict"), "good_share")
+                        F.coalesce("match.verdict", learned).alias("verdict"), closest["good_share"].alias("good_share"))

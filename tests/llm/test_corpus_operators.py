@@ -224,6 +224,14 @@ def test_url_rules_and_reputation(spark):
                    4: ("", "", None, "allow"), 5: ("", "", None, "allow")}
 
 
+def test_hosts_without_labels_are_judged_by_their_domain_or_suffix(spark):
+    labels = [("a.bad.com", False)] * 40 + [("b.bad.com", False)] * 40 + [(f"h{i}.fine.com", True) for i in range(90)] + [("x.worse.biz", False)] * 60
+    urls = ["http://new.bad.com/", "http://bad.com/", "http://new.fine.com/", "http://unknown.com/", "http://other.biz/", "http://new.org/"]
+    judged = host_reputation.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                                        host_reputation.host_reputation(spark.createDataFrame(labels, "host string, good boolean")), ())
+    assert {r.row.page_id: r.verdict for r in judged.collect()} == dict(enumerate(["block", "block", "allow", "allow", "block", "allow"]))
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
     models = spark.sparkContext.broadcast(language_id.train(docs.where("doc_id % 2 = 0")))
