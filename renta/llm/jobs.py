@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renta.llm.contamination import contaminated
+from renta.llm.fill_in_middle import fill_in_middle, original
 from renta.llm.host_reputation import host_reputation, judge_urls, url_host, url_path
 from renta.llm.language_id import identify, train
 from renta.llm.mixing import mix
 from renta.llm.near_duplicates import near_duplicates
 from renta.llm.page_text import main_texts
+from renta.llm.personal_data import KINDS, personal_data, spans_text
 from renta.llm.prefix_counts import prefix_token_counts
 from renta.llm.quality import judged_documents
 from renta.llm.tables import scratch_path
@@ -97,3 +99,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = spark.sparkContext.broadcast(train(docs.where(~F.col("held_out"))))
     return docs.select("doc_id", "held_out", identify(F.col("text"), models).alias("m")).select(
         "doc_id", "held_out", F.col("m.lang").alias("lang_pred"), "m.score", "m.nats", "m.rejected")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts of each kind's own form, a digest of these spans, and all spans."""
+    found = personal_data(_table(spark, folder, "documents"), ["doc_id"])
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(spans_text("base"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the new text and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"), ["doc_id"])
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
