@@ -1,5 +1,5 @@
-WITH linked AS (SELECT DISTINCT id_declaracion_fk AS id_declaracion, true AS in_run FROM store_errors WHERE logid_fk = 2)
 SELECT estadovalidacion, count(*) AS total_declaraciones
-FROM store_declarations LEFT JOIN linked USING (id_declaracion)
-WHERE in_run OR estadovalidacion = 'Valido'
-GROUP BY ALL
+FROM store_declarations
+WHERE estadovalidacion = 'Valido'
+   OR id_declaracion IN (SELECT id_declaracion_fk FROM store_errors WHERE logid_fk = 2 AND id_declaracion_fk IS NOT NULL)
+GROUP BY estadovalidacion
