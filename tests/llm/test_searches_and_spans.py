@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from renta.llm import fill_in_middle as fim
 from renta.llm import hard_negatives as hn
+from renta.llm import jobs
 from renta.llm import personal_data as pii
 
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -154,3 +155,14 @@ def test_span_text(spark):
     rows = spark.createDataFrame([(0, "ask a@b.cd or 10.0.0.1")], "doc_id long, text string")
     assert pii.personal_data(rows, ["doc_id"]).select(pii.spans_text("spans")).first()[0] == "email:4:10,ip:14:22"
     assert pii.personal_data(rows.limit(0), ["doc_id"]).count() == 0
+
+
+def test_whole_tables(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").dropDuplicates(["doc_id"]).collect()}
+    rows = [r for r in jobs.document_personal_data(spark, folder).collect()]
+    assert {r.doc_id for r in rows} == set(texts) and sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in rows) > 0
+    plain = {hashlib.sha256(",".join(f"{k}:{s}:{e}" for s, e, k in plain_spans(t)).encode()).hexdigest() for t in texts.values()}
+    assert all(r.base_sha256 in plain for r in rows)
+    for r in jobs.fill_in_middle_texts(spark, folder).collect():
+        assert r.restored_sha256 in {hashlib.sha256(t.encode()).hexdigest() for t in (texts[r.doc_id], "")} or r.doc_id is None
