@@ -79,35 +79,34 @@ def list_years(dim_time: DataFrame) -> DataFrame:
     return dim_time.select("tiempo_key", C.YEAR).orderBy(C.YEAR)
 
 
-def fact_count(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.count(F.lit(1)).cast("bigint").alias("total_hechos"))
+def fact_count(facts: DataFrame) -> DataFrame:
+    return facts.agg(F.count(F.lit(1)).cast("bigint").alias("total_hechos"))
 
 
-def _with_dims(fact: DataFrame, taxpayers: DataFrame | None, years: DataFrame | None, quality: DataFrame | None) -> DataFrame:
-    out = fact
-    if years is not None:
-        out = lookup(out, years, ["tiempo_key"], "inner")
+def flat_facts(fact: DataFrame, years: DataFrame, quality: DataFrame | None = None, taxpayers: DataFrame | None = None) -> DataFrame:
+    """Facts joined to the given dimensions: the form in which the reports below take them."""
+    out = lookup(fact, years, ["tiempo_key"], "inner")
     if quality is not None:
         # The quality dimension has four fixed rows.
         out = out.join(F.broadcast(quality), "calidad_key")
-    if taxpayers is not None:
-        out = out.join(taxpayers, "contribuyente_key")
-    return out
+    return out if taxpayers is None else lookup(out, taxpayers, ["contribuyente_key"], "inner")
 
 
 def fact_sample(fact: DataFrame, taxpayers: DataFrame, years: DataFrame, quality: DataFrame, k: int = 20) -> DataFrame:
     """The first k facts by year, then fact key, with their dimension attributes."""
-    joined = _with_dims(fact, taxpayers, years, quality)
+    dated = lookup(fact.select("declaracion_key", *C.FACT_KEYS, "it_aa", "td_aa", "upaptu_c_aa"), years, ["tiempo_key"], "inner")
+    first = dated.orderBy(C.YEAR, "declaracion_key").limit(k)
+    # Only k rows are left to join to the other dimensions.
+    joined = taxpayers.join(F.broadcast(first), "contribuyente_key").join(F.broadcast(quality), "calidad_key")
     return joined.select(
         "declaracion_key", C.RFC, C.YEAR, "estado_validacion", "codigo_error_principal", "it_aa", "td_aa", "upaptu_c_aa"
-    ).orderBy(C.YEAR, "declaracion_key").limit(k)
+    ).orderBy(C.YEAR, "declaracion_key")
 
 
-def totals_by_year(fact: DataFrame, years: DataFrame) -> DataFrame:
+def totals_by_year(facts: DataFrame) -> DataFrame:
     """Exact sums of cumulative income and taxable result per fiscal year."""
-    joined = _with_dims(fact, None, years, None)
     return (
-        joined.groupBy(C.YEAR)
+        facts.groupBy(C.YEAR)
         .agg(
             F.sum("it_aa").cast("decimal(30,4)").alias("TotalIngresosAcumulables"),
             F.sum("rfis_c_aa").cast("decimal(30,4)").alias("TotalResultadoFiscal"),
@@ -116,20 +115,17 @@ def totals_by_year(fact: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
-def quality_by_year(fact: DataFrame, years: DataFrame, quality: DataFrame) -> DataFrame:
-    joined = _with_dims(fact, None, years, quality)
+def quality_by_year(facts: DataFrame) -> DataFrame:
     return (
-        joined.groupBy(C.YEAR, "estado_validacion", "codigo_error_principal")
+        facts.groupBy(C.YEAR, "estado_validacion", "codigo_error_principal")
         .agg(F.count(F.lit(1)).cast("bigint").alias("NumeroDeDeclaraciones"))
         .orderBy(C.YEAR, F.desc("NumeroDeDeclaraciones"), "codigo_error_principal")
     )
 
 
-def avg_tax_by_quality(fact: DataFrame, years: DataFrame, quality: DataFrame,
-                       codes: Sequence[str] = (C.NO_ERROR, C.E_DIFFERENCE)) -> DataFrame:
-    joined = _with_dims(fact, None, years, quality).where(F.col("codigo_error_principal").isin(*codes))
+def avg_tax_by_quality(facts: DataFrame, codes: Sequence[str] = (C.NO_ERROR, C.E_DIFFERENCE)) -> DataFrame:
     return (
-        joined.groupBy(C.YEAR, "codigo_error_principal")
+        facts.where(F.col("codigo_error_principal").isin(*codes)).groupBy(C.YEAR, "codigo_error_principal")
         .agg(
             F.avg("isreje_c_aa").cast("double").alias("Promedio_ISR_Ejercicio"),
             F.count(F.lit(1)).cast("bigint").alias("NumeroDeDeclaraciones"),
@@ -138,41 +134,34 @@ def avg_tax_by_quality(fact: DataFrame, years: DataFrame, quality: DataFrame,
     )
 
 
-def top_losses(fact: DataFrame, taxpayers: DataFrame, years: DataFrame, year: int = 2015, k: int = 5) -> DataFrame:
+def top_losses(facts: DataFrame, year: int = 2015, k: int = 5) -> DataFrame:
     """The k taxpayers with the largest summed positive tax loss in ``year``."""
-    # One fiscal year has one time key: a proven-small broadcast.
-    in_year = F.broadcast(years.where(F.col(C.YEAR) == year).select("tiempo_key"))
-    losses = fact.where(F.col("pfe_c_aa") > 0).join(in_year, "tiempo_key", "left_semi")
-    # Aggregate on the surrogate key first, then attach the natural key to the few survivors.
-    per_key = losses.groupBy("contribuyente_key").agg(F.sum("pfe_c_aa").cast("decimal(30,4)").alias("TotalPerdidaFiscal_2015"))
+    losses = facts.where((F.col(C.YEAR) == year) & (F.col("pfe_c_aa") > 0))
     return (
-        per_key.join(taxpayers, "contribuyente_key")
-        .select(C.RFC, "TotalPerdidaFiscal_2015")
+        losses.groupBy(C.RFC).agg(F.sum("pfe_c_aa").cast("decimal(30,4)").alias("TotalPerdidaFiscal_2015"))
         .orderBy(F.desc("TotalPerdidaFiscal_2015"), C.RFC)
         .limit(k)
     )
 
 
-def profit_sharing_by_year(fact: DataFrame, years: DataFrame) -> DataFrame:
-    payers = _with_dims(fact.where(F.col("ptu_aa") > 0), None, years, None)
+def profit_sharing_by_year(facts: DataFrame) -> DataFrame:
     return (
-        payers.groupBy(C.YEAR)
+        facts.where(F.col("ptu_aa") > 0).groupBy(C.YEAR)
         .agg(
             F.avg("ptu_aa").cast("double").alias("Promedio_PTU_Pagada"),
-            F.count_distinct("contribuyente_key").cast("bigint").alias("NumeroDeEmpresasQuePagaronPTU"),
+            F.count_distinct(C.RFC).cast("bigint").alias("NumeroDeEmpresasQuePagaronPTU"),
         )
         .orderBy(C.YEAR)
     )
 
 
-def approx_profit_sharing_payers(fact: DataFrame, years: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_profit_sharing_payers(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As profit_sharing_by_year, with a HyperLogLog++ estimate of the distinct payers."""
-    payers = _with_dims(fact.where(F.col("ptu_aa") > 0), None, years, None)
     return (
-        payers.groupBy(C.YEAR)
+        facts.where(F.col("ptu_aa") > 0).groupBy(C.YEAR)
         .agg(
             F.avg("ptu_aa").cast("double").alias("Promedio_PTU_Pagada"),
-            F.approx_count_distinct("contribuyente_key", rsd).cast("double").alias("approx_payers"),
+            F.approx_count_distinct(C.RFC, rsd).cast("double").alias("approx_payers"),
         )
         .orderBy(C.YEAR)
     )

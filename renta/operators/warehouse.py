@@ -12,13 +12,14 @@ a size-checked lookup.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renta import contract as C
 from renta.operators.joins import lookup
-from renta.operators.keys import dense_ids
+from renta.operators.keys import dense_ids, ranged_ids
 
 DROP = "drop"
 AS_OTHER = "other"
@@ -72,11 +73,12 @@ def declaration_quality(declarations: DataFrame, errors: DataFrame, quality: Dat
 
 @dataclass
 class Warehouse:
+    """The four tables of a star schema, or the rows to append to them."""
+
     dim_taxpayer: DataFrame
     dim_time: DataFrame
     dim_quality: DataFrame
     fact: DataFrame
-    classified: DataFrame  # every declaration with its resolved keys
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -87,10 +89,53 @@ class Warehouse:
         }
 
 
-def resolve_keys(classified: DataFrame, taxpayers: DataFrame, years: DataFrame, unmapped: str = DROP) -> DataFrame:
-    """Attach the taxpayer and time keys; with ``unmapped='other'`` a missing quality key becomes OTRO."""
-    if unmapped == AS_OTHER:
-        classified = classified.withColumn("calidad_key", F.coalesce("calidad_key", F.lit(C.OTHER_QUALITY_KEY).cast("bigint")))
+class RebuiltWarehouse(Warehouse):
+    """A warehouse of a store's declarations and errors, each part planned when first asked for."""
+
+    def __init__(self, declarations: DataFrame, errors: DataFrame, unmapped: str = DROP):
+        self.declarations, self.errors, self.unmapped = declarations, errors, unmapped
+
+    @cached_property
+    def dim_taxpayer(self) -> DataFrame:
+        return dim_taxpayer(self.declarations)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return dim_time(self.declarations)
+
+    @cached_property
+    def dim_quality(self) -> DataFrame:
+        return dim_quality(self.declarations.sparkSession)
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Every declaration with its principal code and quality key."""
+        return _with_other(declaration_quality(self.declarations, self.errors, self.dim_quality), self.unmapped)
+
+    @cached_property
+    def reported(self) -> DataFrame:
+        """The facts by their natural keys, in place of surrogate ones: what reports need, without numbering anything."""
+        return self.classified.where(~_dropped()).withColumnRenamed("estadovalidacion", "estado_validacion")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return build_fact(resolve_keys(self.classified, self.dim_taxpayer, self.dim_time))
+
+
+def _with_other(classified: DataFrame, unmapped: str) -> DataFrame:
+    """With ``unmapped='other'`` a missing quality key becomes OTRO."""
+    if unmapped != AS_OTHER:
+        return classified
+    return classified.withColumn("calidad_key", F.coalesce("calidad_key", F.lit(C.OTHER_QUALITY_KEY).cast("bigint")))
+
+
+def _dropped() -> Column:
+    """No quality pair, or no natural key: the dimensions hold every key that is not null."""
+    return F.col("calidad_key").isNull() | F.col(C.RFC).isNull() | F.col(C.YEAR).isNull()
+
+
+def resolve_keys(classified: DataFrame, taxpayers: DataFrame, years: DataFrame) -> DataFrame:
+    """Attach the taxpayer and time keys."""
     with_tax = lookup(classified, taxpayers, [C.RFC], "left")
     return lookup(with_tax, years, [C.YEAR], "left")
 
@@ -100,44 +145,32 @@ def build_fact(resolved: DataFrame, first_key: int = 0) -> DataFrame:
     keep = resolved.where(
         F.col("contribuyente_key").isNotNull() & F.col("tiempo_key").isNotNull() & F.col("calidad_key").isNotNull()
     )
-    numbered = dense_ids(keep.select("id_declaracion", *C.FACT_KEYS, *C.MEASURES), ["id_declaracion"],
-                         "declaracion_key", first_key)
+    numbered = ranged_ids(keep.select("id_declaracion", *C.FACT_KEYS, *C.MEASURES), "id_declaracion",
+                          "declaracion_key", first_key)
     return C.conform(numbered, C.FACT)
 
 
-def rebuild(declarations: DataFrame, errors: DataFrame, unmapped: str = DROP) -> Warehouse:
+def rebuild(declarations: DataFrame, errors: DataFrame, unmapped: str = DROP) -> RebuiltWarehouse:
     """Rebuild the dimensions and the fact from the store; the previous warehouse is ignored."""
-    spark = declarations.sparkSession
-    taxpayers = dim_taxpayer(declarations)
-    years = dim_time(declarations)
-    quality = dim_quality(spark)
-    classified = resolve_keys(declaration_quality(declarations, errors, quality), taxpayers, years, unmapped)
-    return Warehouse(taxpayers, years, quality, build_fact(classified), classified)
+    return RebuiltWarehouse(declarations, errors, unmapped)
 
 
-def dropped_from_fact(warehouse: Warehouse) -> DataFrame:
+def dropped_from_fact(warehouse: RebuiltWarehouse) -> DataFrame:
     """Declarations left out of the fact, with the status and code that matched no pair."""
-    c = warehouse.classified
-    missing = c.where(
-        F.col("calidad_key").isNull() | F.col("contribuyente_key").isNull() | F.col("tiempo_key").isNull()
-    )
-    return missing.select(
+    return warehouse.classified.where(_dropped()).select(
         "id_declaracion", F.col(C.RFC).cast("bigint"), F.col(C.YEAR).cast("int"), "estadovalidacion",
         "codigo_error_principal",
     )
 
 
-def unresolved_audit(warehouse: Warehouse) -> DataFrame:
+def unresolved_audit(warehouse: RebuiltWarehouse) -> DataFrame:
     """One row: declarations read, keys not resolved per dimension, rows dropped and facts."""
-    c = warehouse.classified
-    counts = c.agg(
+    counts = warehouse.classified.agg(
         F.count(F.lit(1)).alias("declarations"),
-        F.count_if(F.col("contribuyente_key").isNull()).alias("null_taxpayer_key"),
-        F.count_if(F.col("tiempo_key").isNull()).alias("null_time_key"),
+        F.count_if(F.col(C.RFC).isNull()).alias("null_taxpayer_key"),
+        F.count_if(F.col(C.YEAR).isNull()).alias("null_time_key"),
         F.count_if(F.col("calidad_key").isNull()).alias("null_quality_key"),
-        F.count_if(
-            F.col("contribuyente_key").isNull() | F.col("tiempo_key").isNull() | F.col("calidad_key").isNull()
-        ).alias("dropped"),
+        F.count_if(_dropped()).alias("dropped"),
     )
     return counts.select(
         *[F.col(x).cast("bigint") for x in ("declarations", "null_taxpayer_key", "null_time_key", "null_quality_key", "dropped")],
@@ -154,9 +187,9 @@ def check_integrity(declarations: DataFrame, errors: DataFrame, log: DataFrame,
         .join(decl_ids, "id_declaracion_fk", "left_anti")
         .select(F.lit("error_declaration").alias("check"), F.col("errorid").alias("id"))
     )
+    # One run may log a large share of all errors: its rows stay where they are.
     bad_run = (
-        errors.where(F.col("logid_fk").isNotNull())
-        .join(run_ids, "logid_fk", "left_anti")
+        lookup(errors.where(F.col("logid_fk").isNotNull()).select("errorid", "logid_fk"), run_ids, ["logid_fk"], "left_anti")
         .select(F.lit("error_run").alias("check"), F.col("errorid").alias("id"))
     )
     repeated = (
@@ -169,7 +202,8 @@ def check_integrity(declarations: DataFrame, errors: DataFrame, log: DataFrame,
     orphan = fact.select("declaracion_key", *C.FACT_KEYS)
     for dim, key in ((warehouse.dim_taxpayer, "contribuyente_key"), (warehouse.dim_time, "tiempo_key"),
                      (warehouse.dim_quality, "calidad_key")):
-        orphan = orphan.join(dim.select(key, F.lit(True).alias(f"_in_{key}")), key, "left")
+        # Facts share few years and quality pairs, and one taxpayer may have many.
+        orphan = lookup(orphan, dim.select(key, F.lit(True).alias(f"_in_{key}")).dropDuplicates([key]), [key], "left")
     bad_fact = orphan.where(
         F.col("_in_contribuyente_key").isNull() | F.col("_in_tiempo_key").isNull() | F.col("_in_calidad_key").isNull()
     ).select(F.lit("fact_dimension").alias("check"), F.col("declaracion_key").alias("id"))
@@ -195,9 +229,8 @@ def merge_increment(current: Warehouse, new_declarations: DataFrame, errors: Dat
     New years and taxpayers get keys after each dimension's largest, in
     natural-key order; matched new declarations become facts after the
     largest declaracion_key, in id_declaracion order.  Returns the rows to
-    append (``tables()``) with ``classified`` holding the new declarations.
+    append (``tables()``).
     """
-    spark = new_declarations.sparkSession
 
     def max_of(df: DataFrame, col: str):
         return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).first()[0]
@@ -216,6 +249,8 @@ def merge_increment(current: Warehouse, new_declarations: DataFrame, errors: Dat
     )
     taxpayers = current.dim_taxpayer.unionByName(add_tax)
     years = current.dim_time.unionByName(add_years)
-    classified = resolve_keys(declaration_quality(new_declarations, errors, current.dim_quality), taxpayers, years)
+    ids = new_declarations.select(F.col("id_declaracion").alias("id_declaracion_fk"))
+    own_errors = errors.where(F.col("id_declaracion_fk").isNotNull()).join(ids, "id_declaracion_fk", "left_semi")
+    classified = resolve_keys(declaration_quality(new_declarations, own_errors, current.dim_quality), taxpayers, years)
     add_fact = build_fact(classified, max_of(current.fact, "declaracion_key"))
-    return Warehouse(add_tax, add_years, current.dim_quality.limit(0), add_fact, classified)
+    return Warehouse(add_tax, add_years, current.dim_quality.limit(0), add_fact)

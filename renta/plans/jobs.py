@@ -39,12 +39,12 @@ def loaded(spark: SparkSession, source_dir: str) -> LoadPlan:
     return plan_load(s.files, s.lines, s.stored_returns, s.stored_errors, s.load_log, options)
 
 
-def warehouse_after_load(spark: SparkSession, source_dir: str) -> tuple[LoadPlan, W.Warehouse]:
+def warehouse_after_load(spark: SparkSession, source_dir: str) -> W.RebuiltWarehouse:
     plan = loaded(spark, source_dir)
-    return plan, W.rebuild(plan.declarations, plan.errors)
+    return W.rebuild(plan.declarations, plan.errors)
 
 
-def warehouse_of_store(spark: SparkSession, source_dir: str, unmapped: str = W.DROP) -> W.Warehouse:
+def warehouse_of_store(spark: SparkSession, source_dir: str, unmapped: str = W.DROP) -> W.RebuiltWarehouse:
     s = _sources(spark, source_dir)
     return W.rebuild(s.stored_returns, s.stored_errors, unmapped)
 
@@ -160,46 +160,40 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def list_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.list_years(warehouse_after_load(spark, source_dir)[1].dim_time)
+    return reports.list_years(warehouse_after_load(spark, source_dir).dim_time)
 
 
 def fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fact_count(warehouse_after_load(spark, source_dir)[1].fact)
+    return reports.fact_count(warehouse_after_load(spark, source_dir).reported)
 
 
 def fact_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
+    w = warehouse_after_load(spark, source_dir)
     return reports.fact_sample(w.fact, w.dim_taxpayer, w.dim_time, w.dim_quality)
 
 
 def totals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.totals_by_year(w.fact, w.dim_time)
+    return reports.totals_by_year(warehouse_after_load(spark, source_dir).reported)
 
 
 def quality_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.quality_by_year(w.fact, w.dim_time, w.dim_quality)
+    return reports.quality_by_year(warehouse_after_load(spark, source_dir).reported)
 
 
 def avg_tax_by_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.avg_tax_by_quality(w.fact, w.dim_time, w.dim_quality)
+    return reports.avg_tax_by_quality(warehouse_after_load(spark, source_dir).reported)
 
 
 def top_losses(spark: SparkSession, source_dir: str, year: int = 2015, k: int = 5) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.top_losses(w.fact, w.dim_taxpayer, w.dim_time, year, k)
+    return reports.top_losses(warehouse_after_load(spark, source_dir).reported, year, k)
 
 
 def profit_sharing_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.profit_sharing_by_year(w.fact, w.dim_time)
+    return reports.profit_sharing_by_year(warehouse_after_load(spark, source_dir).reported)
 
 
 def approx_profit_sharing_payers(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse_after_load(spark, source_dir)[1]
-    return reports.approx_profit_sharing_payers(w.fact, w.dim_time)
+    return reports.approx_profit_sharing_payers(warehouse_after_load(spark, source_dir).reported)
 
 
 # -- warehouse of the prior store --------------------------------------------------------
@@ -220,10 +214,6 @@ def declaration_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("calidad_key").cast("bigint"))
 
 
-def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of_store(spark, source_dir).fact
-
-
 def build_fact_unmapped_other(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_of_store(spark, source_dir, W.AS_OTHER).fact
 
@@ -286,9 +276,8 @@ def load_counts(plan: LoadPlan) -> DataFrame:
 def warehouse_counts(plan: LoadPlan, years: tuple[int, int] = (2014, 2015)) -> DataFrame:
     """One row: declarations, taxpayers, years, facts of two years and declarations dropped."""
     w = W.rebuild(plan.declarations, plan.errors)
-    fact_years = lookup(w.fact, w.dim_time, ["tiempo_key"], "inner")
     y1, y2 = years
-    facts = fact_years.agg(
+    facts = w.reported.agg(
         F.count_if(F.col(C.YEAR) == y1).cast("bigint").alias(f"facts_{y1}"),
         F.count_if(F.col(C.YEAR) == y2).cast("bigint").alias(f"facts_{y2}"),
         F.count(F.lit(1)).cast("bigint").alias("_facts"),
@@ -304,5 +293,4 @@ def warehouse_counts(plan: LoadPlan, years: tuple[int, int] = (2014, 2015)) -> D
 
 def totals_after_load(plan: LoadPlan) -> DataFrame:
     """Income and taxable-result totals per year after rebuilding the warehouse from the load."""
-    w = W.rebuild(plan.declarations, plan.errors)
-    return reports.totals_by_year(w.fact, w.dim_time)
+    return reports.totals_by_year(W.rebuild(plan.declarations, plan.errors).reported)

@@ -36,11 +36,10 @@ def _options(spark: SparkSession, source_dir: str, **kw) -> LoadOptions:
 def warehouse_from_store(store: Store) -> W.Warehouse:
     return W.Warehouse(
         store.table(C.DIM_TAXPAYER), store.table(C.DIM_TIME), store.table(C.DIM_QUALITY), store.table(C.FACT),
-        classified=None,
     )
 
 
-def rebuild_into(store: Store, unmapped: str = W.DROP) -> W.Warehouse:
+def rebuild_into(store: Store, unmapped: str = W.DROP) -> W.RebuiltWarehouse:
     """Rebuild the warehouse from the store and publish it as one swap."""
     built = W.rebuild(store.table(C.DECLARATIONS), store.table(C.ERRORS), unmapped)
     publish_warehouse(store, built.tables())
@@ -204,7 +203,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store, s = open_store(spark, source_dir)
     load_files(store, s.files, s.lines, _options(spark, source_dir))
     rebuild_into(store)
-    return reports.totals_by_year(store.table(C.FACT), store.table(C.DIM_TIME))
+    return reports.totals_by_year(reports.flat_facts(store.table(C.FACT), store.table(C.DIM_TIME)))
 
 
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
