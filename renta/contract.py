@@ -238,7 +238,12 @@ def columns_of(table: str) -> list[str]:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select a table's columns in order, cast to their stored types."""
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+    return df.selectExpr(*[cast_sql(f) for f in SCHEMAS[table].fields])
+
+
+def cast_sql(field: T.StructField, present: bool = True) -> str:
+    """SQL for a column cast to its stored type, or for a null of that type."""
+    return f"CAST({f'`{field.name}`' if present else 'NULL'} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def contract_from_rules(rules: DataFrame) -> tuple[ColumnRule, ...]:

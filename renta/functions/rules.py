@@ -30,6 +30,44 @@ def _violation(cond: str, field: str, code: str, value: str) -> str:
             f"'valorcampoproblematico', CAST(({value}) AS STRING)) END")
 
 
+def _amount_rules(rule: C.ColumnRule, values: Mapping[str, str]) -> list[str]:
+    """The sign rule of an amount and the cross-check that is made at it; ``values`` names the column of each amount."""
+    tol = f"CAST('{C.TOLERANCE}' AS DECIMAL(4,2))"
+    name, items, v = rule.name, [], q(values[rule.name])
+    if rule.non_negative:
+        items.append(_violation(f"{v} < 0", name, C.E_NEGATIVE, plain_decimal_sql(v)))
+    if name == C.DIFFERENCE_CHECK[2]:
+        it, td, up = (q(values[c]) for c in C.DIFFERENCE_CHECK)
+        text = (f"concat('IT_AA:', {plain_decimal_sql(it)}, ',TD_AA:', {plain_decimal_sql(td)}, "
+                f"',UPAPTU_C_AA:', {plain_decimal_sql(up)})")
+        items.append(_violation(f"abs({it} - {td} - {up}) > {tol}", C.F_DIFFERENCE, C.E_DIFFERENCE, text))
+    if name == C.SUM_CHECK_TOTAL:
+        total = " + ".join(f"coalesce({q(values[p])}, CAST(0 AS {C.VALUE_TYPE}))" for p in C.SUM_CHECK_PARTS)
+        text = f"concat('SumaInd:', {plain_decimal_sql(total)}, ',TOTES_C_AA:', {plain_decimal_sql(v)})"
+        items.append(_violation(f"{v} IS NOT NULL AND abs(({total}) - {v}) > {tol}", C.F_SUM, C.E_SUM, text))
+    return items
+
+
+def stored_violations_sql(contract: Sequence[C.ColumnRule], other_year: str) -> str:
+    """As ``violations_sql`` for a stored declaration, whose columns are typed and never unparseable.
+
+    ``other_year`` names a boolean column: the declaration was loaded for
+    another year than its own, which its values no longer show.
+    """
+    values, items = {c.name: c.name for c in contract}, []
+    for rule in contract:
+        name = rule.name
+        if rule.required:
+            items.append(_violation(f"{q(name)} IS NULL", name, C.E_REQUIRED, "NULL"))
+        if rule.expects_load_year:
+            items.append(_violation(q(other_year), name, C.E_UNEXPECTED, q(name)))
+        if not rule.is_key:
+            items += _amount_rules(rule, values)
+        elif rule.non_negative:
+            items.append(_violation(f"{q(name)} < 0", name, C.E_NEGATIVE, q(name)))
+    return f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
+
+
 def violations_sql(
     keys: Mapping[str, tuple[str, str, str]],
     values: Mapping[str, str],
@@ -43,7 +81,6 @@ def violations_sql(
     exact parsed value, already null when the column is pruned.  A null value
     skips every rule but the required one.
     """
-    tol = f"CAST('{C.TOLERANCE}' AS DECIMAL(4,2))"
     items: list[str] = []
     for rule in contract:
         name = rule.name
@@ -55,18 +92,7 @@ def violations_sql(
             if rule.expects_load_year:
                 items.append(_violation(f"{value} <> {q(expected_year)}", name, C.E_UNEXPECTED, value))
             continue
-        v = q(values[name])
-        if rule.non_negative:
-            items.append(_violation(f"{v} < 0", name, C.E_NEGATIVE, plain_decimal_sql(v)))
-        if name == C.DIFFERENCE_CHECK[2]:
-            it, td, up = (q(values[c]) for c in C.DIFFERENCE_CHECK)
-            text = (f"concat('IT_AA:', {plain_decimal_sql(it)}, ',TD_AA:', {plain_decimal_sql(td)}, "
-                    f"',UPAPTU_C_AA:', {plain_decimal_sql(up)})")
-            items.append(_violation(f"abs({it} - {td} - {up}) > {tol}", C.F_DIFFERENCE, C.E_DIFFERENCE, text))
-        if name == C.SUM_CHECK_TOTAL:
-            total = " + ".join(f"coalesce({q(values[p])}, CAST(0 AS {C.VALUE_TYPE}))" for p in C.SUM_CHECK_PARTS)
-            text = f"concat('SumaInd:', {plain_decimal_sql(total)}, ',TOTES_C_AA:', {plain_decimal_sql(v)})"
-            items.append(_violation(f"{v} IS NOT NULL AND abs(({total}) - {v}) > {tol}", C.F_SUM, C.E_SUM, text))
+        items += _amount_rules(rule, values)
     return f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renta import contract as C
-from renta.functions.parsing import KEY_OK, amount_sql, blank_sql, key_sql, number_text_sql, q
+from renta.functions.parsing import KEY_OK, amount_sql, key_sql, number_text_sql, q
 from renta.functions.rules import description, violations_sql
-from renta.operators.clean import conform_lines, header_presence, with_line_blocks
+from renta.operators.clean import conform_lines, header_presence, prune_profile, with_line_blocks
 from renta.operators.joins import lookup
 from renta.operators.keys import dense_ids
 
@@ -70,108 +70,68 @@ def prepare_lines(
     contract: Sequence[C.ColumnRule] = C.CONTRACT,
     scope: str = FILE_SCOPE,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    cached: list | None = None,
 ) -> DataFrame:
     """Parse, prune and validate every line of the given files.
 
-    Intermediate results cached on the way are appended to ``cached`` so the
-    caller can release them once the load is written.
+    ``files_ranked`` carries file_rank and logid per file.  The result has the
+    raw and parsed keys (``k_rfc``, ``k_year`` with ``rfc_state``,
+    ``year_state``), the storage values ``s_<m>`` of the amounts (null when
+    pruned), the violation array ``errors`` and the ``rejected`` flag, and for
+    rejected lines a dump of their raw text.
 
-    ``files_ranked`` carries file_rank and logid per file.  The result keeps the
-    raw text of every contract column and adds the parsed keys (``k_rfc``,
-    ``k_year`` with ``rfc_state``, ``year_state``), the exact values ``v_<m>``
-    and storage values ``s_<m>`` of the amounts (null when pruned), the
-    violation array ``errors`` and the ``rejected`` flag.
+    One pass over the text finds the columns to prune, a second parses it.
     """
     cols = [c.name for c in contract]
     measures = [c.name for c in contract if not c.is_key]
-    key_cols = [c.name for c in contract if c.is_key]
-    # Hash-partition the lines once by line_id: the later join that marks key
-    # owners then shuffles only the narrow owner list, never the wide lines.
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = conform_lines(lines, cols).repartition(n, "line_id")
+    lines = conform_lines(lines, cols)
+    by = ["file_id"]
     if scope == BLOCK_SCOPE:
-        lines = with_line_blocks(lines, block_rows)
-        by = ["file_id", "block"]
-    else:
-        by = ["file_id"]
-    # Per-file facts (rank, run id, expected year, header columns): one row per file.
-    info = _file_info(files_ranked, contract).persist()
-    n_files = info.count()
-    held = cached if cached is not None else []
-    held.append(info)
+        lines, by = with_line_blocks(lines, block_rows), ["file_id", "block"]
+    kept = prune_profile(lines, by, cols).select(*by, *[f"keep_{m}" for m in measures])
+    # One row per file or block: its run, its expected year and the amounts that count.
+    info = kept.join(_file_info(files_ranked, contract), "file_id").selectExpr(
+        *by, "file_rank", "logid", "expected_year", *[f"`keep_{m}` AND `has_{m}` AS `keep_{m}`" for m in measures]).checkpoint()
     rfc, rfc_state = key_sql(C.RFC, "bigint")
     year, year_state = key_sql(C.YEAR, "int")
-    keep_cols = [*by, "line_id", "file_rank", "logid", "expected_year", *cols] if scope == BLOCK_SCOPE else \
-        ["line_id", "file_id", "file_rank", "logid", "expected_year", *cols]
-    # Parse once: number text and wide decimal per amount, blank flags per column.
-    # The parsed lines are cached, since both the prune profile and the
-    # line-level rules read them; a lost block is recomputed from its lineage.
-    texts = lookup(lines, info, ["file_id"], "inner", small_rows=n_files).selectExpr(
-        *[q(c) for c in keep_cols],
+    place = ["line_id", "file_id", "file_rank", "logid", "expected_year", *by[1:]]
+    texts = lookup(lines, info, by, "inner").selectExpr(
+        *[q(c) for c in (*place, *cols)],
         f"{rfc} AS k_rfc", f"{rfc_state} AS rfc_state", f"{year} AS k_year", f"{year_state} AS year_state",
-        *[f"{blank_sql(c)} AS `b_{c}`" for c in cols],
-        *[f"CASE WHEN `has_{m}` THEN {number_text_sql(m)} END AS `t_{m}`" for m in measures],
+        *[f"CASE WHEN `keep_{m}` THEN {number_text_sql(m)} END AS `t_{m}`" for m in measures],
     )
     parsed = texts.selectExpr("*", *[f"TRY_CAST(`t_{m}` AS DECIMAL(38,10)) AS `w_{m}`" for m in measures])
-    parsed = parsed.persist()
-    held.append(parsed)
-
-    aggs = [f"max(CASE WHEN NOT `b_{c}` THEN 1 ELSE 0 END) AS `_v_{c}`" for c in cols]
-    aggs += [f"max(CASE WHEN `t_{m}` IS NOT NULL AND coalesce(`w_{m}` <> 0, true) THEN 1 ELSE 0 END) AS `_z_{m}`"
-             for m in measures]
-    profile = parsed.groupBy(*by).agg(*[F.expr(a) for a in aggs]).selectExpr(
-        *[q(b) for b in by],
-        *[f"`_v_{c}` = 1 AS `keep_{c}`" for c in key_cols],
-        *[f"`_v_{m}` = 1 AND `_z_{m}` = 1 AS `keep_{m}`" for m in measures],
-    ).persist()
-    held.append(profile)
-
     amounts = []
     for m in measures:
         value, stored, over = amount_sql(f"t_{m}", f"w_{m}")
-        amounts += [
-            f"CASE WHEN `keep_{m}` THEN {value} END AS `v_{m}`",
-            f"CASE WHEN `keep_{m}` THEN {stored} END AS `s_{m}`",
-            f"(`keep_{m}` AND {over}) AS `o_{m}`",
-        ]
-    bound = n_files if scope == FILE_SCOPE else None
-    masked = lookup(parsed, profile, by, "inner", small_rows=bound).selectExpr(
-        *[q(c) for c in keep_cols], "k_rfc", "rfc_state", "k_year", "year_state", *amounts
-    )
-    overflow = f"array_contains(array({', '.join(f'`o_{m}`' for m in measures)}), true)"
-    base = masked.selectExpr(
-        *[q(c) for c in masked.columns if c not in {f"o_{m}" for m in measures}], f"{overflow} AS overflow"
-    )
+        amounts += [f"{value} AS `v_{m}`", f"{stored} AS `s_{m}`", f"{over} AS `o_{m}`"]
     keys = {C.RFC: (C.RFC, "k_rfc", "rfc_state"), C.YEAR: (C.YEAR, "k_year", "year_state")}
-    errs = F.expr(violations_sql(keys, {m: f"v_{m}" for m in measures}, "expected_year", contract))
+    overflow = f"array_contains(array({', '.join(f'`o_{m}`' for m in measures)}), true)"
+    checked = parsed.selectExpr("*", *amounts).selectExpr(
+        "*", f"{overflow} AS overflow",
+        f"{violations_sql(keys, {m: f'v_{m}' for m in measures}, 'expected_year', contract)} AS errors")
     rejected = (F.col("rfc_state") != KEY_OK) | (F.col("year_state") != KEY_OK) | F.col("overflow")
-    # A rejected line is logged with a dump of its raw text; after that only the
-    # raw keys, the storage values and the violations are needed.
     dump = F.when(rejected, F.to_json(F.struct(*[F.col(c) for c in cols])))
-    keep = ["line_id", "file_id", "file_rank", "logid", "expected_year", *by[1:], *key_cols,
-            "k_rfc", "rfc_state", "k_year", "year_state", *[f"s_{m}" for m in measures], "overflow"]
-    return base.select(*keep, errs.alias("errors"), rejected.alias("rejected"), dump.alias("raw_dump"))
+    return checked.select(*place, *[c.name for c in contract if c.is_key], "k_rfc", "rfc_state", "k_year", "year_state",
+                          *[f"s_{m}" for m in measures], "overflow", "errors", rejected.alias("rejected"), dump.alias("raw_dump"))
 
 
 def classify(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Add ``is_owner`` and ``outcome`` (valid, invalid, duplicate, rejected) to prepared lines.
+    """Add ``owner_rank`` and ``outcome`` (valid, invalid, duplicate, rejected) to prepared lines.
 
     ``stored_keys`` holds the (rfc_anon, ejercicio) of the declarations already
-    stored; those keys block every incoming line.
+    stored; those keys block every incoming line.  Lines that will be stored
+    are ranked 1, 2, ... in load order; all others have no rank.
     """
     candidates = prepared.where(~F.col("rejected")).select(
         F.col("k_rfc").alias(C.RFC), F.col("k_year").alias(C.YEAR), "file_rank", "line_id"
     )
     first = candidates.groupBy(C.RFC, C.YEAR).agg(F.min(F.struct("file_rank", "line_id")).alias("first"))
     held = stored_keys.select(F.col(C.RFC).cast("bigint"), F.col(C.YEAR).cast("int"))
-    owners = first.join(held, [C.RFC, C.YEAR], "left_anti").select(
-        F.col("first.line_id").alias("line_id"), F.lit(True).alias("is_owner")
-    )
-    out = prepared.join(owners, "line_id", "left").withColumn("is_owner", F.coalesce("is_owner", F.lit(False)))
+    owners = dense_ids(first.join(held, [C.RFC, C.YEAR], "left_anti").select("first.*"), ["file_rank", "line_id"], "owner_rank")
+    out = prepared.join(owners.select("line_id", "owner_rank"), "line_id", "left")
     outcome = (
         F.when(F.col("rejected"), F.lit(C.OUT_REJECTED))
-        .when(~F.col("is_owner"), F.lit(C.OUT_DUPLICATE))
+        .when(F.col("owner_rank").isNull(), F.lit(C.OUT_DUPLICATE))
         .when(F.size("errors") == 0, F.lit(C.OUT_VALID))
         .otherwise(F.lit(C.OUT_INVALID))
     )
@@ -182,9 +142,10 @@ def classify(prepared: DataFrame, stored_keys: DataFrame) -> DataFrame:
 class LoadedBatch:
     """What a batch of runs adds to the store, plus the per-line outcomes."""
 
-    lines: DataFrame  # classified lines (checkpointed)
+    lines: DataFrame  # classified lines, with the id_declaracion of those stored
     declarations: DataFrame  # new declaration rows with line_id and logid
     errors: DataFrame  # new error rows with line_id and seq
+    links: DataFrame  # line_id and the declaration that all errors of the line belong to
     runs: DataFrame  # closing run records, one per file, with file_id
 
 
@@ -211,21 +172,17 @@ def number_batch(
     """
     first_rank = files_ranked.agg(F.min("file_rank")).first()[0] or 1
     start = _run_start(start_ts, first_rank)
-    # Cached for reuse by the declaration, error and run outputs.  Store inputs
-    # are read from immutable part folders, so a recomputation sees the same input.
-    lines = classified.withColumn("run_start", start).persist()
+    lines = classified.withColumns({
+        "run_start": start, "id_declaracion": (F.lit(first_declaration_id) + F.col("owner_rank")).cast("bigint")})
 
     status = F.when(F.col("outcome") == C.OUT_VALID, F.lit(C.VALID)).otherwise(F.lit(C.INVALID))
-    owners = lines.where(F.col("is_owner")).select(
-        "line_id", "file_id", "file_rank", "logid",
+    declarations = lines.where(F.col("owner_rank").isNotNull()).select(
+        "id_declaracion", "line_id", "file_id", "file_rank", "logid",
         F.col("k_rfc").alias(C.RFC), F.col("k_year").alias(C.YEAR),
         *[F.col(f"s_{m}").alias(m) for m in measures],
         F.col("run_start").alias("fechacarga"),
         status.alias("estadovalidacion"),
     )
-    ids = dense_ids(owners.select("line_id", "file_rank"), ["file_rank", "line_id"], "id_declaracion",
-                    first_declaration_id).select("line_id", "id_declaracion")
-    declarations = owners.join(ids, "line_id")
 
     ctx = ["line_id", "file_id", "file_rank", "logid", "run_start",
            F.col("k_rfc").alias("rfc_anon_ref"), F.col("k_year").alias("ejercicio_ref")]
@@ -266,7 +223,7 @@ def number_batch(
     ).withColumn("logid_fk", F.col("logid")).withColumn("fechahoraerror", F.col("run_start"))
 
     runs = summarise_runs(lines, files_ranked, start_ts, first_rank, end_ts, user)
-    return LoadedBatch(lines=lines, declarations=declarations, errors=errors, runs=runs)
+    return LoadedBatch(lines=lines, declarations=declarations, errors=errors, links=links, runs=runs)
 
 
 def outcome_counts(lines: DataFrame) -> DataFrame:
@@ -287,6 +244,24 @@ def session_user() -> Column:
     return F.coalesce(F.expr("current_user()"), F.lit(C.DEFAULT_USER))
 
 
+def run_status(source_file: Column, total: Column, valid: Column) -> tuple[Column, Column]:
+    """Final status and message of a run that read ``total`` lines and stored ``valid`` valid ones."""
+    invalid = total - valid
+    status = F.when(invalid > 0, F.lit(C.RUN_DONE_WITH_ERRORS)).otherwise(F.lit(C.RUN_DONE))
+    return status, F.format_string(
+        "File %s: %d rows, %d processed, %d valid stored, %d invalid or not stored.", source_file, total, total, valid, invalid)
+
+
+def line_results(lines: DataFrame) -> DataFrame:
+    """What a load did with each line: outcome, id_declaracion (null unless stored), n_errors and first_error."""
+    first = F.when(F.size("errors") > 0, F.get("errors", F.lit(0))["codigoerror"]).when(F.col("rejected"), F.lit(C.E_INSERT))
+    return lines.select(
+        "line_id", "outcome", "id_declaracion",
+        (F.col("rule_errors") + F.when(F.col("rejected"), 1).otherwise(0)).cast("int").alias("n_errors"),
+        first.alias("first_error"),
+    )
+
+
 def summarise_runs(
     lines: DataFrame,
     files_ranked: DataFrame,
@@ -302,11 +277,7 @@ def summarise_runs(
     valid = F.coalesce("valid", F.lit(0)).cast("bigint")
     invalid = (total - valid).cast("bigint")
     failed = F.col("unreadable")
-    done = F.when(invalid > 0, F.lit(C.RUN_DONE_WITH_ERRORS)).otherwise(F.lit(C.RUN_DONE))
-    summary = F.format_string(
-        "File %s: %d rows, %d processed, %d valid stored, %d invalid or not stored.",
-        F.col("source_file"), total, total, valid, invalid,
-    )
+    done, summary = run_status(F.col("source_file"), total, valid)
     return runs.select(
         "file_id",
         "file_rank",

@@ -26,7 +26,7 @@ from renta.operators.load import (
 from renta.operators.joins import lookup
 from renta.operators.keys import dense_ids
 from renta.sources.csv import read_files
-from renta.sources.store import Store, now, scratch_root
+from renta.sources.store import Store, now, scratch_root, staged
 
 RUN_COLUMNS = [
     "file_id", "logid", "estadogeneral", "totalregistrosarchivo", "registrosprocesados",
@@ -66,19 +66,17 @@ def load_batch(
     first_logid = store.max_id(C.RUN_LOG, "logid")
     files_b = files_ranked.withColumn(
         "logid", (F.lit(first_logid) + F.col("file_rank") - F.lit(first_rank) + 1).cast("bigint")
-    ).persist()
+    ).checkpoint()
     start_ts = now()
     store.open_batch(batch, job, opening_records(files_b, start_ts, first_rank))
     if stop_hook:
         stop_hook("opened", batch)
 
     stored_keys = store.read(C.DECLARATIONS).select(C.RFC, C.YEAR)
-    batch_lines = readable_lines(lines, files_b)
-    cached: list = [files_b]
-    prepared = prepare_lines(batch_lines, files_b, options.contract, options.scope, options.block_rows, cached)
-    classified = classify(prepared, stored_keys)
+    prepared = staged(prepare_lines(readable_lines(lines, files_b), files_b, options.contract, options.scope,
+                                    options.block_rows), "lines")
     loaded = number_batch(
-        classified,
+        classify(prepared, stored_keys),
         files_b,
         store.max_id(C.DECLARATIONS, "id_declaracion"),
         store.max_id(C.ERRORS, "errorid"),
@@ -87,17 +85,9 @@ def load_batch(
     )
     if stop_hook:
         stop_hook("numbered", batch)
-    n_files = files_b.count()
-    end_ts = max(now(), start_ts + dt.timedelta(microseconds=n_files))
+    end_ts = max(now(), start_ts + dt.timedelta(microseconds=files_b.count()))
     closing = summarise_runs(loaded.lines, files_b, start_ts, first_rank, end_ts)
-    store.commit_batch(
-        batch, job,
-        loaded.declarations,
-        C.conform(loaded.errors, C.ERRORS),
-        closing,
-    )
-    for df in [*cached, loaded.lines]:
-        df.unpersist()
+    store.commit_batch(batch, job, loaded.declarations, loaded.errors, closing)
     return loaded
 
 
@@ -255,7 +245,7 @@ def plan_load(
     first_logid = int(load_log.agg(F.max("logid")).first()[0] or 0)
     ranked = rank_files(files).withColumn("logid", (F.lit(first_logid) + F.col("file_rank")).cast("bigint"))
     ranked = ranked.checkpoint(eager=True)
-    prepared = prepare_lines(readable_lines(lines, ranked), ranked, options.contract, options.scope,
-                             options.block_rows)
+    prepared = staged(prepare_lines(readable_lines(lines, ranked), ranked, options.contract, options.scope,
+                                    options.block_rows), "lines")
     classified = classify(prepared, stored_returns.select(C.RFC, C.YEAR))
     return LoadPlan(ranked, classified, stored_returns, stored_errors, load_log, at)

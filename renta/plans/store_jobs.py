@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from renta import contract as C
 from renta.operators import reports
 from renta.operators import warehouse as W
-from renta.operators.load import BLOCK_SCOPE, DEFAULT_BLOCK_ROWS, rank_files
+from renta.operators.load import BLOCK_SCOPE, DEFAULT_BLOCK_ROWS, line_results, rank_files
 from renta.plans import jobs
 from renta.plans.loading import LoadOptions, load_batch, load_files, new_job
 from renta.session import configure
@@ -29,7 +29,8 @@ def open_store(spark: SparkSession, source_dir: str, name: str = "store") -> tup
     return store, sources
 
 
-def _options(spark: SparkSession, source_dir: str, **kw) -> LoadOptions:
+def load_options(spark: SparkSession, source_dir: str, **kw) -> LoadOptions:
+    """Options with the contract that the folder's column rules state."""
     return LoadOptions(contract=C.contract_from_rules(read_table(spark, source_dir, COLUMN_RULES)), **kw)
 
 
@@ -62,30 +63,20 @@ def load_return_file(spark: SparkSession, source_dir: str, file_id: int | None =
     else:
         chosen = ranked.where(F.col("file_id") == file_id)
     chosen = chosen.withColumn("file_rank", F.lit(1).cast("bigint")).checkpoint(eager=True)
-    loaded = load_batch(store, chosen, s.lines, new_job(), _options(spark, source_dir))
-    ids = loaded.declarations.select("line_id", "id_declaracion")
-    first = F.when(F.size("errors") > 0, F.col("errors")[0]["codigoerror"]).when(
-        F.col("rejected"), F.lit(C.E_INSERT)
-    )
-    return loaded.lines.join(ids, "line_id", "left").select(
-        "line_id",
-        "outcome",
-        "id_declaracion",
-        (F.col("rule_errors") + F.when(F.col("rejected"), 1).otherwise(0)).cast("int").alias("n_errors"),
-        first.alias("first_error"),
-    )
+    loaded = load_batch(store, chosen, s.lines, new_job(), load_options(spark, source_dir))
+    return line_results(loaded.lines)
 
 
 def load_all_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every incoming file into the store, one run per file in arrival order."""
     store, s = open_store(spark, source_dir)
-    return load_files(store, s.files, s.lines, _options(spark, source_dir))
+    return load_files(store, s.files, s.lines, load_options(spark, source_dir))
 
 
 def load_all_files_block_scope(spark: SparkSession, source_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """As load_all_files, with empty and zero columns pruned per block of lines instead of per file."""
     store, s = open_store(spark, source_dir)
-    runs = load_files(store, s.files, s.lines, _options(spark, source_dir, scope=BLOCK_SCOPE, block_rows=block_rows))
+    runs = load_files(store, s.files, s.lines, load_options(spark, source_dir, scope=BLOCK_SCOPE, block_rows=block_rows))
     return runs.select("file_id", "estadogeneral", "registrosvalidoscargados", "registrosinvalidos")
 
 
@@ -93,7 +84,7 @@ def new_declarations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every incoming file; the declarations that this appended to the store, with their lines."""
     store, s = open_store(spark, source_dir)
     last = store.max_id(C.DECLARATIONS, "id_declaracion")
-    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    load_files(store, s.files, s.lines, load_options(spark, source_dir))
     columns = [c for c in C.columns_of(C.DECLARATIONS) if c != "id_declaracion"]
     return store.read(C.DECLARATIONS).where(F.col("id_declaracion") > last).select("id_declaracion", "line_id", *columns)
 
@@ -102,7 +93,7 @@ def run_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every incoming file; the audit record of each run as the store's log has it."""
     store, s = open_store(spark, source_dir)
     last = store.max_id(C.RUN_LOG, "logid")
-    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    load_files(store, s.files, s.lines, load_options(spark, source_dir))
     return store.table(C.RUN_LOG).where(F.col("logid") > last)
 
 
@@ -136,7 +127,7 @@ def rebuild_store_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purge the store, then load every file again: runs, declarations and errors restart at 1."""
     store, s = open_store(spark, source_dir)
     store.purge()
-    runs = load_files(store, s.files, s.lines, _options(spark, source_dir))
+    runs = load_files(store, s.files, s.lines, load_options(spark, source_dir))
     return runs.select("file_id", "logid", "estadogeneral", "registrosvalidoscargados", "registrosinvalidos")
 
 
@@ -201,7 +192,7 @@ def rebuild_after_run_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all files, rebuild the warehouse from the grown store, report totals per year."""
     store, s = open_store(spark, source_dir)
-    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    load_files(store, s.files, s.lines, load_options(spark, source_dir))
     rebuild_into(store)
     return reports.totals_by_year(reports.flat_facts(store.table(C.FACT), store.table(C.DIM_TIME)))
 
@@ -211,7 +202,7 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     store, s = open_store(spark, source_dir)
     rebuild_into(store)
     prior_max = store.max_id(C.DECLARATIONS, "id_declaracion")
-    load_files(store, s.files, s.lines, _options(spark, source_dir))
+    load_files(store, s.files, s.lines, load_options(spark, source_dir))
     # New declarations have ids after the largest stored before the load.
     new_decl = store.table(C.DECLARATIONS).where(F.col("id_declaracion") > prior_max)
     added = W.merge_increment(warehouse_from_store(store), new_decl, store.table(C.ERRORS))

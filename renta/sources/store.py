@@ -6,12 +6,15 @@ append-only *manifest* says which parts are visible:
 
 * ``part`` rows add a folder to a table; those written by a load batch become
   visible only once the batch is committed;
-* ``reset`` rows empty a table from that point on (purge, rewrites);
+* ``reset`` rows empty a table from that point on (purge, rewrites), and
+  ``drop`` rows take out one part (replaced by one without some rows);
 * ``open``, ``commit`` and ``abandon`` rows track load batches.
 
 A batch writes its run-opening records first (visible at once, as the run is
 in progress), then its declarations, errors and closing records (invisible),
-then a single ``commit`` row that publishes all three together.  A batch
+then a single ``commit`` row that publishes all three together.  Jobs that
+undo or correct earlier runs do so within a ``transaction``: its operations are
+seen by its own reads only, until one append publishes all of them.  A batch
 stopped before its commit leaves parts nobody reads; the next resume marks
 its runs ``Fallido``.  A warehouse rebuild writes all four tables, then one
 manifest file that swaps them in, so a failed rebuild leaves the previous
@@ -26,9 +29,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +60,11 @@ LOG_EXTRA = [
     T.StructField("record", T.StringType()),
 ]
 LOG_SCHEMA = T.StructType(list(C.SCHEMAS[C.RUN_LOG].fields) + LOG_EXTRA)
-# Declarations keep the incoming line that they were loaded from.
-DECLARATION_SCHEMA = T.StructType([*C.SCHEMAS[C.DECLARATIONS].fields, T.StructField("line_id", T.LongType())])
-_STORED = {C.RUN_LOG: LOG_SCHEMA, C.DECLARATIONS: DECLARATION_SCHEMA}
+# Declarations keep the incoming line and the run that they were loaded from, and errors their line.
+DECLARATION_SCHEMA = T.StructType([*C.SCHEMAS[C.DECLARATIONS].fields, T.StructField("line_id", T.LongType()),
+                                   T.StructField("logid", T.LongType())])
+ERROR_SCHEMA = T.StructType([*C.SCHEMAS[C.ERRORS].fields, T.StructField("line_id", T.LongType())])
+_STORED = {C.RUN_LOG: LOG_SCHEMA, C.DECLARATIONS: DECLARATION_SCHEMA, C.ERRORS: ERROR_SCHEMA}
 _RECORD_RANK = {"base": 0, "open": 1, "close": 2, "abandon": 2}
 
 
@@ -77,6 +83,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list | None = None
+        self._held: list | None = None  # operations of an open transaction
 
     # -- manifest -------------------------------------------------------------------------
 
@@ -91,7 +98,21 @@ class Store:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
                 self._entries = []
-        return self._entries
+        return self._entries + (self._held or [])
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """Publish all changes made inside together when it ends, or none of them if it fails."""
+        if self._held is not None:
+            raise RuntimeError("a transaction is already open")
+        self._held = []
+        try:
+            yield self
+            held, self._held = self._held, None
+            if held:
+                self._write_manifest(held)
+        finally:
+            self._held = None
 
     def _append(self, rows: Iterable[Mapping]) -> None:
         start = max((r["seq"] for r in self._manifest_rows()), default=0)
@@ -99,9 +120,15 @@ class Store:
         data = []
         for i, r in enumerate(rows, start=1):
             data.append(
-                (start + i, r["kind"], r.get("table_name"), r.get("path"), r.get("batch"),
-                 r.get("needs_commit", False), r.get("job"), at)
+                Row(seq=start + i, kind=r["kind"], table_name=r.get("table_name"), path=r.get("path"), batch=r.get("batch"),
+                    needs_commit=r.get("needs_commit", False), job=r.get("job"), at=at)
             )
+        if self._held is not None:
+            self._held += data
+        else:
+            self._write_manifest(data)
+
+    def _write_manifest(self, data: list[Row]) -> None:
         self.spark.createDataFrame(data, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/{MANIFEST}"
         )
@@ -131,6 +158,8 @@ class Store:
                 continue
             if r["kind"] == "reset":
                 paths = []
+            elif r["kind"] == "drop":
+                paths = [p for p in paths if p != r["path"]]
             elif r["kind"] == "part" and (not r["needs_commit"] or r["batch"] in committed):
                 paths.append(r["path"])
         return paths
@@ -166,8 +195,8 @@ class Store:
     def _write(self, table: str, df: DataFrame) -> str:
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         schema = table_schema(table)
-        df.select([F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                   for f in schema.fields]).write.parquet(path)
+        present = set(df.columns)
+        df.selectExpr(*[C.cast_sql(f, f.name in present) for f in schema.fields]).write.parquet(path)
         return path
 
     def write_parts(self, parts: Mapping[str, DataFrame], batch: int | None = None, needs_commit: bool = False,
@@ -235,6 +264,20 @@ class Store:
             {"kind": "abandon", "batch": batch, "job": job},
         ])
 
+    def rewrite(self, table: str, touched: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the parts of a table in which ``touched`` keeps a row; other parts stay as they are."""
+        paths = {p.rstrip("/").rsplit("/", 1)[-1]: p for p in self.parts(table)}
+        if not paths:
+            return
+        files = touched(self.read(table).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        # A part is a folder, or a single file where a source table was attached.
+        names = files.select(F.explode(F.slice(F.split("_file", "/"), -2, 2)).alias("name")).where(F.col("name").isin(*paths)).distinct()
+        old = [paths[r["name"]] for r in names.collect()]  # at most one row per part
+        if old:
+            new = self._write(table, change(self.spark.read.schema(table_schema(table)).parquet(*old)))
+            self._append([*[{"kind": "drop", "table_name": table, "path": p} for p in old],
+                          {"kind": "part", "table_name": table, "path": new}])
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Rewrite whole tables; all of them switch together in one manifest append."""
         self.write_parts(tables, reset=True)
@@ -268,3 +311,10 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     from renta.session import checkpoint_dir
 
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back: later uses read only the columns they need."""
+    path = scratch_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
