@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from renta import contract as C
 from renta.functions.parsing import key_sql
-from renta.operators import clean, reports
+from renta.operators import analysis, clean, reports
 from renta.operators import warehouse as W
 from renta.operators.joins import lookup
 from renta.operators.load import outcome_counts
+from renta.operators.versions import declaration_versions as versions_of
 from renta.plans.loading import LoadOptions, LoadPlan, plan_load
 from renta.session import configure
+from renta.sources.store import scratch_root
 from renta.sources.tables import COLUMN_RULES, Sources, read_sources, read_table
 
 
@@ -196,6 +198,58 @@ def approx_profit_sharing_payers(spark: SparkSession, source_dir: str) -> DataFr
     return reports.approx_profit_sharing_payers(warehouse_after_load(spark, source_dir).reported)
 
 
+def error_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each rule fails per fiscal year, over all runs."""
+    plan = loaded(spark, source_dir)
+    return analysis.error_trend_by_year(plan.declarations, plan.errors)
+
+
+def tax_by_income_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How income and tax spread over companies, from the lowest to the highest income tenth of each year."""
+    return analysis.tax_by_income_decile(warehouse_after_load(spark, source_dir).reported)
+
+
+def filer_flow_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taxpayers that file anew, continue, return or stop per fiscal year."""
+    return analysis.filer_flow_by_year(loaded(spark, source_dir).declarations)
+
+
+def loss_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax losses that each company has declared, used and still has open, by year."""
+    return analysis.loss_balances(loaded(spark, source_dir).declarations)
+
+
+def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where all income between the incoming files and the yearly reports went."""
+    plan = loaded(spark, source_dir)
+    return analysis.reconcile_amounts(W.rebuild(plan.declarations, plan.errors).classified, plan.lines, plan.last_stored)
+
+
+def declaration_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each declaration; current and superseded ones are written as tables of their own."""
+    s = _sources(spark, source_dir)
+    made = versions_of(s.stored_returns, loaded(spark, source_dir).lines)
+    path = scratch_root(spark, "versions")
+    made.write.partitionBy("is_current").parquet(path)  # is_current=true and is_current=false
+    return spark.read.schema(made.schema).parquet(path).select(made.columns)
+
+
+def reports_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly reports as each load leaves them.
+
+    Each run's facts are summed once; a report after a run adds up these sums.
+    The reports of every run are written in a folder of its own.
+    """
+    plan = loaded(spark, source_dir)
+    run = plan.new_declarations.select("id_declaracion", "logid")
+    facts = W.rebuild(plan.declarations, plan.errors).reported.select("id_declaracion", C.RFC, C.YEAR, "it_aa", "rfis_c_aa", "ptu_aa")
+    summaries = analysis.load_summaries(facts.join(run, "id_declaracion", "left")).checkpoint()
+    made = analysis.reports_by_load(summaries, plan.files.select("file_id", "logid"))
+    path = scratch_root(spark, "reports")
+    made.write.partitionBy("logid").parquet(path)
+    return spark.read.schema(made.schema).parquet(path).select(made.columns)
+
+
 # -- warehouse of the prior store --------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,11 +187,15 @@ class LoadPlan:
         self._batch = None
         self._runs = None
 
+    @cached_property
+    def last_stored(self) -> int:
+        """The largest id_declaracion before the load."""
+        return int(self._stored_returns.agg(F.max("id_declaracion")).first()[0] or 0)
+
     def _numbered(self):
         if self._batch is None:
-            max_decl = int(self._stored_returns.agg(F.max("id_declaracion")).first()[0] or 0)
             max_err = int(self._stored_errors.agg(F.max("errorid")).first()[0] or 0)
-            self._batch = number_batch(self.lines, self.files, max_decl, max_err, self._at, self._at)
+            self._batch = number_batch(self.lines, self.files, self.last_stored, max_err, self._at, self._at)
             self.lines = self._batch.lines
         return self._batch
 

@@ -30,6 +30,12 @@ JOB_INPUTS = {
     "status_counts": _LOAD,
     "error_frequency": _LOAD,
     "duplicate_keys": _LOAD,
+    "error_trend_by_year": _LOAD,
+    "filer_flow_by_year": _LOAD,
+    "declaration_versions": _LOAD,
+    "tax_by_income_decile": _AFTER_LOAD,
+    "reconcile_amounts": _AFTER_LOAD,
+    "reports_by_load": _AFTER_LOAD,
     "list_years": _AFTER_LOAD,
     "fact_count": _AFTER_LOAD,
     "fact_sample": _AFTER_LOAD,
