@@ -30,6 +30,9 @@ JOB_INPUTS = {
     "status_counts": _LOAD,
     "error_frequency": _LOAD,
     "duplicate_keys": _LOAD,
+    "reload_file": _LOAD,
+    "withdraw_file": _LOAD,
+    "revalidate_store": _STORE,
     "error_trend_by_year": _LOAD,
     "filer_flow_by_year": _LOAD,
     "declaration_versions": _LOAD,
