@@ -12,8 +12,11 @@ so would meet many candidates, gets a longer prefix and must share more of it.
 * How common an n-gram is comes from a table of counters of fixed size over all
   documents; it only shapes the order, never the result.
 * Documents around one original are first compared with the most central
-  document that they share an n-gram with.  Only pairs that are still in
-  different components afterwards are enumerated.
+  document that they share an n-gram with, their hub.  Two of them that are not
+  both linked to it can only link if they differ from it in the same way, so
+  they meet by shared differences, of which random changes have few.
+* All other pairs that share an n-gram are enumerated where they are still in
+  different components.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ from renta.operators.joins import lookup
 SLOT_BITS, BLOCKS = 22, 64
 #: Expected candidates of a prefix beyond which one, two and three more n-grams must be shared.
 COSTS = (64, 512, 4096)
+#: Sets sharing one n-gram from which each gets a hub, even one that it cannot link to.
+POPULAR = 32
+#: Percent of similarity from which a document is described by its differences from its hub.
+NEAR = 50
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -88,12 +95,13 @@ def _profile(size: int):
             for first in range(0, len(sets), 2000):
                 grams = np.concatenate(sets[first : first + 2000])
                 counts += np.bincount((grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                                   "n": pa.array([len(s) for s in sets], pa.int64()),
                                    "set": pa.array([_key(s) for s in sets], pa.int64()),
                                    "block": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary())})
         small = np.minimum(counts, 255).astype(np.uint8).reshape(BLOCKS, -1)
         if counts.any():
-            yield pa.record_batch({"doc_id": pa.nulls(BLOCKS, pa.int64()), "n": pa.nulls(BLOCKS, pa.int64()),
+            yield pa.record_batch({"doc_id": pa.nulls(BLOCKS, pa.int64()), "text_hash": pa.nulls(BLOCKS, pa.int64()), "n": pa.nulls(BLOCKS, pa.int64()),
                                    "set": pa.nulls(BLOCKS, pa.int64()), "block": pa.array(range(BLOCKS), pa.int32()),
                                    "counts": pa.array([b.tobytes() for b in small], pa.binary())})
 
@@ -142,8 +150,8 @@ def _prefixes(size: int, percent: int, levels):
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose similarity reaches the threshold, from the whole texts."""
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b) of set keys with their n-grams ``x`` and ``y`` from the whole texts, and how many they share."""
 
     @arrow_udf("struct<set:long,grams:array<long>>")
     def grams(texts: pa.Array) -> pa.Array:
@@ -157,11 +165,34 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
     texts = lookup(docs.where(F.col("doc_id").isNotNull()), wanted, ["doc_id"], "left_semi")
     made = texts.select(grams.asNondeterministic()(F.col("text")).alias("g")).select("g.set", "g.grams").dropDuplicates(["set"])
     made = stored(made, "sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - shared
     return (pairs.join(made.select(F.col("set").alias("a"), F.col("grams").alias("x")), "a")
             .join(made.select(F.col("set").alias("b"), F.col("grams").alias("y")), "b")
-            .where(100 * shared >= percent * union).select("a", "b"))
+            .withColumn("shared", F.size(F.array_intersect("x", "y"))))
+
+
+def _similar(percent: int) -> str:
+    return f"100 * shared >= {int(percent)} * (size(x) + size(y) - shared)"
+
+
+def _by_differences(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) around one hub that may link, though not both link to it.
+
+    ``near`` has, per set, its ``hub``, sizes ``n`` and ``hub_n``, whether it is
+    ``linked`` to it, and ``apart``: its differences from the hub in one order
+    for all, n-grams of its own first, since few others have them.  Two sets
+    differ by all their differences but those they share, so a link needs
+    enough shared ones; the first of these cannot stand late in either list.
+    """
+    more, less = 100 + int(percent), 100 - int(percent)
+    listed = near.selectExpr("hub", "set", "n", "linked", "hub_n", "size(apart) as d", "posexplode(apart) as (place, difference)").where(
+        f"2 * {more} * (d - place) >= {more} * d - {less} * (n + hub_n)")
+    met = listed.selectExpr("*", "count(1) over (partition by hub, difference) as met",
+                            "min(linked) over (partition by hub, difference) as settled").where("met > 1 and not settled")
+    met = stored(met.select("hub", "difference", "set", "n", "linked", "d", "place"), "differences")
+    other = met.selectExpr("hub", "difference", "set as other", "n as other_n", "linked as other_linked", "d as other_d", "place as other_place")
+    return met.join(other, ["hub", "difference"]).where("set < other and not (linked and other_linked)").where(
+        f"2 * {more} * least(d - place, other_d - other_place) >= {more} * (d + other_d) - {less} * (n + other_n)").selectExpr(
+        "set as a", "other as b").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -170,12 +201,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Documents link when their sets of ``size``-word n-grams have a Jaccard
     similarity of ``percent`` / 100 or more.  Null and empty texts have no
     n-grams and link with nothing.  A null doc_id keeps its row, with a null
-    component.  Rows that repeat a doc_id are compared each by its own text.
-    Other columns are ignored.
+    component.  Rows that repeat a doc_id are compared each by its own text:
+    ``text_hash`` (xxhash64) tells them apart, and ``class_key`` is one for all
+    texts that are reachable by links.  Other columns are ignored.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    profile = stored(docs.mapInArrow(_profile(size), "doc_id long, n long, set long, block int, counts binary"), "profile")
-    sized = profile.where(F.col("block").isNull()).select("doc_id", "n", "set")
+    profile = stored(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_profile(size), "doc_id long, text_hash long, n long, set long, block int, counts binary"), "profile")
+    sized = profile.where(F.col("block").isNull()).select("doc_id", "text_hash", "n", "set")
     sets = sized.where((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     blocks = (profile.where(F.col("block").isNotNull()).select("block", "counts").repartition(BLOCKS, "block")
@@ -188,9 +220,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # What stands before a set's first shared n-gram is in no other set.  The original of a group of copies
     # shares all of its first n-grams; the more a copy was changed, the fewer.
     shared = stored(met.selectExpr(
-        "gram", "set", "n", "needed", "n - min(place) over (partition by set) as most",
+        "gram", "set", "n", "needed", "met", "n - min(place) over (partition by set) as most",
         f"count(1) over (partition by set) / (n - ceil({int(percent)} * n / 100) + needed) as central"), "shared")
-    hubs = shared.selectExpr("set", "n", "needed", "most", "max(struct(central, set, n, needed, most)) over (partition by gram) as hub")
+    hubs = shared.selectExpr("set", "n", "needed", "most", "met", "max(struct(central, set, n, needed, most)) over (partition by gram) as hub")
 
     # Within the prefixes, `count` n-grams are shared; all others stand behind the prefix of one of the two.
     enough = f"count >= least_shared and {100 + int(percent)} * (count + behind) >= {int(percent)} * both"
@@ -198,29 +230,39 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              "least(needed, other_needed) as least_shared", "n + other_n as both")
     fits = f"{100 + int(percent)} * least(most, other_most) >= {int(percent)} * (n + other_n)"
     starred = (hubs.where("set != hub.set")
-               .selectExpr("set", "hub.set as other", "n", "hub.n as other_n", "most", "hub.most as other_most", "needed", "hub.needed as other_needed")
-               .where(fits).selectExpr("set", "other", *reach).groupBy("set", "other", "behind", "least_shared", "both").count().where(enough)
-               .groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
-               .selectExpr("least(set, other) as a", "greatest(set, other) as b").distinct().checkpoint())
-    first = _verified(starred, docs, sets, size, percent).checkpoint()
+               .selectExpr("set", "hub.set as other", "n", "hub.n as other_n", "most", "hub.most as other_most", "needed", "hub.needed as other_needed", "met")
+               .selectExpr("set", "other", "met", f"{fits} as fits", *reach).groupBy("set", "other", "behind", "least_shared", "both")
+               .agg(F.count(F.lit(1)).alias("count"), F.max("met").alias("met"), F.max("fits").alias("fits")).where(f"met >= {POPULAR} or (fits and {enough})")
+               .groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("hub")).selectExpr("set as a", "hub as b").checkpoint())
+    # Both arrays of a pair are sorted, and bitwise complements tell what a set lacks from what it adds.
+    stars = stored(_compared(starred, docs, sets, size).selectExpr(
+        "a as set", "b as hub", "size(x) as n", "size(y) as hub_n", f"{_similar(percent)} as linked",
+        f"if(100 * shared >= {NEAR} * (size(x) + size(y) - shared), concat(sort_array(array_except(x, y)), "
+        "sort_array(transform(array_except(y, x), g -> ~g))), null) as apart"), "stars")
+    first = stars.where("linked").selectExpr("set as a", "hub as b")
     parts = connected_components(first)
-
-    labelled = shared.join(parts.withColumnRenamed("id", "set"), "set", "left").selectExpr(
-        "gram", "set", "n", "needed", "most", "coalesce(component, set) as part").withColumns(
-        {"low": F.expr("min(part) over (partition by gram)"), "high": F.expr("max(part) over (partition by gram)")})
-    apart = stored(labelled.where("low != high").drop("low", "high"), "apart")
-    other = apart.selectExpr("gram", "set as other", "n as other_n", "most as other_most", "needed as other_needed", "part as other_part")
-    crossed = (apart.join(other, "gram").where("set < other and part != other_part").where(fits)
+    near = stars.where("apart is not null")
+    alike = _by_differences(near, percent)
+
+    labelled = shared.join(parts.withColumnRenamed("id", "set"), "set", "left").join(near.select("set", "hub"), "set", "left").selectExpr(
+        "gram", "set", "n", "needed", "most", "hub", "coalesce(component, set) as part").withColumns(
+        {"low": F.expr("min(part) over (partition by gram)"), "high": F.expr("max(part) over (partition by gram)"),
+         "one": F.expr("count(hub) over (partition by gram) = count(1) over (partition by gram) "
+                       "and min(hub) over (partition by gram) = max(hub) over (partition by gram)")})
+    apart = stored(labelled.where("low != high and not one").drop("low", "high", "one"), "apart")
+    other = apart.selectExpr("gram", "set as other", "n as other_n", "most as other_most", "needed as other_needed", "hub as other_hub", "part as other_part")
+    # Sets with one hub have met by their differences, and each has met its hub.
+    unmet = "part != other_part and coalesce(hub != other_hub, true) and coalesce(hub != other, true) and coalesce(other_hub != set, true)"
+    crossed = (apart.join(other, "gram").where("set < other").where(unmet).where(fits)
                .selectExpr("set as a", "other as b", *reach)
-               .groupBy("a", "b", "behind", "least_shared", "both").count().where(enough).select("a", "b")
-               .join(starred, ["a", "b"], "left_anti").checkpoint())
-    links = first.union(_verified(crossed, docs, sets, size, percent))
+               .groupBy("a", "b", "behind", "least_shared", "both").count().where(enough).select("a", "b"))
+    links = first.union(_compared(crossed.union(alike).distinct().checkpoint(), docs, sets, size).where(_similar(percent)).select("a", "b"))
 
     members = sets.join(connected_components(links).withColumnRenamed("id", "set"), "set", "left")
     smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     classes = (members.where("component is not null or copies > 1").join(smallest, "component", "left")
-               .selectExpr("set", "coalesce(least_id, doc_id) as class_id"))
+               .selectExpr("set", "coalesce(least_id, doc_id) as class_id", "component"))
     return lookup(sized, classes, ["set"]).select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.coalesce("class_id", "doc_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"), "text_hash", F.coalesce("component", "set").alias("class_key"))
