@@ -28,16 +28,23 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, and of its texts that with the smallest hash.
 
-    Rows that repeat an id keep one of each text.  Rows without an id stay.
+    Each row is judged by its own text, so rows that share an id but not their
+    texts may all stay; rows that repeat both stay once.  Rows without an id
+    and texts without words are no duplicates of others.
     """
-    ids = near_duplicates(docs).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
-    ids = ids.where("doc_id is not null and (rows > 1 or not first)").checkpoint()
-    single = lookup(docs, ids.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = lookup(docs, ids.where("first").select("doc_id"), ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated.select(docs.columns))
+    row = ["doc_id", "text_hash"]
+    near = near_duplicates(docs).where(F.col("doc_id").isNotNull()).groupBy(*row, "n_shingles", "class_key").count().checkpoint()
+    grouped = near.where("n_shingles > 0")
+    best = grouped.groupBy("class_key").agg(F.min(F.struct(*row)).alias("best"), F.count(F.lit(1)).alias("texts")).where("texts > 1").checkpoint()
+    gone = lookup(grouped, best, ["class_key"], "inner").where(F.struct(*row) != F.col("best")).select(*row)
+    # Usually few rows are repeated as a whole; only these are compared with each other.
+    repeated = near.where("count > 1").select(*row).join(gone, row, "left_anti").checkpoint()
+    hashed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    single = lookup(hashed, gone.union(repeated).checkpoint(), row, "left_anti")
+    once = lookup(hashed, repeated, row, "left_semi").dropDuplicates(row)
+    return single.unionByName(once).select("row.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
