@@ -8,6 +8,7 @@ cut into slices of bounded size first.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -19,6 +20,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system: Python workers live on between tasks, and beside each other."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a string column into runs of at most ``max_bytes`` (or one text); null becomes empty."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
@@ -28,8 +39,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
-        pa.default_memory_pool().release_unused()  # what one slice needed does not stay with the worker
         start = stop
+    give_back()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
