@@ -12,9 +12,10 @@ so would meet many candidates, gets a longer prefix and must share more of it.
 * How common an n-gram is comes from a table of counters of fixed size over all
   documents; it only shapes the order, never the result.
 * Documents around one original are first compared with the most central
-  document that they share an n-gram with, their hub.  Two of them that are not
-  both linked to it can only link if they differ from it in the same way, so
-  they meet by shared differences, of which random changes have few.
+  document that they share an n-gram with, their hub.  What most of them differ
+  by from the hub is set aside.  Two of them that have few other changes are
+  similar for certain; all others only if they share some of these changes, by
+  which they meet.
 * All other pairs that share an n-gram are enumerated where they are still in
   different components.
 """
@@ -174,25 +175,44 @@ def _similar(percent: int) -> str:
     return f"100 * shared >= {int(percent)} * (size(x) + size(y) - shared)"
 
 
-def _by_differences(near: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) around one hub that may link, though not both link to it.
+def _around_hubs(near: DataFrame, percent: int) -> DataFrame:
+    """Per set near a hub: its differences ``apart`` from what most sets there look like, and their ``excess``.
 
-    ``near`` has, per set, its ``hub``, sizes ``n`` and ``hub_n``, whether it is
-    ``linked`` to it, and ``apart``: its differences from the hub in one order
-    for all, n-grams of its own first, since few others have them.  Two sets
-    differ by all their differences but those they share, so a link needs
-    enough shared ones; the first of these cannot stand late in either list.
+    ``near`` has what each set ``added`` to its hub and is ``lacking``.  The
+    differences of more than half of the sets count as usual, so each set is
+    left with its own changes.  They are in one order for all sets of a hub,
+    rarest kinds first.  Two sets whose excesses add up to 0 or less are
+    similar whatever they share; ``least`` is the smallest excess and
+    ``centre`` the set that has it.
     """
-    more, less = 100 + int(percent), 100 - int(percent)
-    listed = near.selectExpr("hub", "set", "n", "linked", "hub_n", "size(apart) as d", "posexplode(apart) as (place, difference)").where(
-        f"2 * {more} * (d - place) >= {more} * d - {less} * (n + hub_n)")
-    met = listed.selectExpr("*", "count(1) over (partition by hub, difference) as met",
-                            "min(linked) over (partition by hub, difference) as settled").where("met > 1 and not settled")
-    met = stored(met.select("hub", "difference", "set", "n", "linked", "d", "place"), "differences")
-    other = met.selectExpr("hub", "difference", "set as other", "n as other_n", "linked as other_linked", "d as other_d", "place as other_place")
-    return met.join(other, ["hub", "difference"]).where("set < other and not (linked and other_linked)").where(
-        f"2 * {more} * least(d - place, other_d - other_place) >= {more} * (d + other_d) - {less} * (n + other_n)").selectExpr(
-        "set as a", "other as b").distinct()
+    members = near.groupBy("hub").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
+    grouped = lookup(near, members, ["hub"], "inner")
+    usual = (grouped.select("hub", "members", F.explode(F.concat("added", "lacking")).alias("d")).groupBy("hub", "members", "d").count()
+             .where("2 * count > members").groupBy("hub").agg(F.collect_list("d").alias("usual"))).checkpoint()
+    own = lookup(grouped, usual, ["hub"]).withColumn("usual", F.coalesce("usual", F.array().cast("array<long>"))).selectExpr(
+        "hub", "set", "n", "concat(sort_array(array_except(added, usual)), sort_array(array_except(lacking, usual)), "
+        "sort_array(array_except(usual, concat(added, lacking)))) as apart").withColumn(
+        "excess", F.expr(f"{100 + int(percent)} * size(apart) - {100 - int(percent)} * n"))
+    own = stored(own, "changes")
+    centre = own.groupBy("hub").agg(F.min(F.struct("excess", "set")).alias("c")).selectExpr("hub", "c.excess as least", "c.set as centre").checkpoint()
+    return lookup(own, centre, ["hub"], "inner")
+
+
+def _by_differences(around: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) around one hub that may link and are in different ``parts``.
+
+    Two sets differ by all their differences but those they share, so a link
+    needs enough shared ones; the first of these cannot stand late in either list.
+    """
+    twice = 2 * (100 + int(percent))
+    listed = around.join(parts.withColumnRenamed("id", "set"), "set", "left").selectExpr(
+        "hub", "set", "excess", "least", "coalesce(component, set) as part", "size(apart) as d", "posexplode(apart) as (place, difference)")
+    met = listed.where(f"{twice} * (d - place) >= excess + least").selectExpr(
+        "*", "min(part) over (partition by hub, difference) != max(part) over (partition by hub, difference) as open").where("open")
+    met = stored(met.select("hub", "difference", "set", "part", "excess", F.expr("d - place").alias("rest")), "differences")
+    other = met.selectExpr("hub", "difference", "set as other", "part as other_part", "excess as other_excess", "rest as other_rest")
+    return met.join(other, ["hub", "difference"]).where("set < other and part != other_part").where(
+        f"{twice} * least(rest, other_rest) >= excess + other_excess").selectExpr("set as a", "other as b").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -234,15 +254,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                .selectExpr("set", "other", "met", f"{fits} as fits", *reach).groupBy("set", "other", "behind", "least_shared", "both")
                .agg(F.count(F.lit(1)).alias("count"), F.max("met").alias("met"), F.max("fits").alias("fits")).where(f"met >= {POPULAR} or (fits and {enough})")
                .groupBy("set").agg(F.max_by("other", F.struct("count", "other")).alias("hub")).selectExpr("set as a", "hub as b").checkpoint())
-    # Both arrays of a pair are sorted, and bitwise complements tell what a set lacks from what it adds.
+    # Bitwise complements tell what a set lacks from what it adds.
+    close = f"100 * shared >= {NEAR} * (size(x) + size(y) - shared)"
     stars = stored(_compared(starred, docs, sets, size).selectExpr(
-        "a as set", "b as hub", "size(x) as n", "size(y) as hub_n", f"{_similar(percent)} as linked",
-        f"if(100 * shared >= {NEAR} * (size(x) + size(y) - shared), concat(sort_array(array_except(x, y)), "
-        "sort_array(transform(array_except(y, x), g -> ~g))), null) as apart"), "stars")
-    first = stars.where("linked").selectExpr("set as a", "hub as b")
+        "a as set", "b as hub", "size(x) as n", f"{_similar(percent)} as linked", f"if({close}, array_except(x, y), null) as added",
+        f"if({close}, transform(array_except(y, x), g -> ~g), null) as lacking"), "stars")
+    near = stars.where("added is not null")
+    around = _around_hubs(near, percent)
+    sure = around.where("set != centre and excess + least <= 0").selectExpr("set as a", "centre as b")
+    first = stars.where("linked").selectExpr("set as a", "hub as b").union(sure).checkpoint()
     parts = connected_components(first)
-    near = stars.where("apart is not null")
-    alike = _by_differences(near, percent)
+    alike = _by_differences(around, parts, percent)
 
     labelled = shared.join(parts.withColumnRenamed("id", "set"), "set", "left").join(near.select("set", "hub"), "set", "left").selectExpr(
         "gram", "set", "n", "needed", "most", "hub", "coalesce(component, set) as part").withColumns(
