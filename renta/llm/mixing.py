@@ -17,8 +17,7 @@ from renta.llm.tables import stored
 from renta.operators.joins import lookup
 
 WORD = "[^\\x20\\x09-\\x0D]+"
-#: Documents per key range.
-RANGE_ROWS = 20_000
+KEY_BITS = 63
 
 
 def word_count(text: Column) -> Column:
@@ -48,24 +47,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     return shared.select("source", "source_size", F.least(F.col("most").cast("double"), F.col("weight") * F.col("reached")).alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3, seed: int = 0, range_rows: int = 20_000) -> DataFrame:
     """``row`` (all columns of the document), ``size``, ``source_size``, ``target`` and ``taken`` words per document.
 
     ``taken`` counts repeats: 0 leaves a document out, twice its size takes it
     twice.  Null and empty texts have size 0 and are never taken.  Documents
     that repeat exactly share a key; either may stand first, with the same
-    outcome.  Columns of any name are kept inside ``row``.
+    outcome.  Columns of any name are kept inside ``row``.  Keys are cut into
+    ranges of about ``range_rows`` documents, which doesn't change the result.
     """
     everything = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     sized = docs.select(everything.alias("row"), F.col("source"), word_count(F.col("text")).alias("size"),
-                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
-    return _cut(sized, weights, max_epochs)
+                        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - KEY_BITS).alias("key"))
+    return _cut(sized, weights, max_epochs, range_rows)
 
 
-def _cut(sized: DataFrame, weights: tuple[float, ...], max_epochs: int) -> DataFrame:
+def _cut(sized: DataFrame, weights: tuple[float, ...], max_epochs: int, range_rows: int) -> DataFrame:
     slim = stored(sized.select("source", "size", "key"), "sizes")
-    bits = max(0, (slim.count() // RANGE_ROWS)).bit_length()
-    part = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
+    part = F.shiftright("key", KEY_BITS - (slim.count() // range_rows).bit_length())
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranges = slim.groupBy("source", part.alias("part")).agg(F.sum("size").alias("range_size")).select(
         "source", "part", F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("range_start"))
