@@ -3,11 +3,14 @@
 Words are put into a template: numbers, capitalised words and units become
 typed slots, all others are lower-cased without punctuation.  In a second
 template capitalised words are lower-cased too, so that text in capitals or in
-lower case only is matched by its words.  Windows of both templates are looked
+lower case only is matched by its words.  Windows made mostly of numbers and
+units are compared word by word instead.  Scripts written without spaces count
+each character as a word.  All windows are looked
 up by hash among those of the benchmark.  An item is found
 where enough of its words are covered and the slots agree: the same value in
 the item always stands for the same value in the document, and the reverse.
-Each place where a document holds an item is judged by itself.
+Each place where a document holds an item is judged by itself.  Items shorter
+than a window are looked up whole.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -31,6 +35,10 @@ NUMBER = regex.compile(r"[+-]?\p{Sc}?\d[\d.,:/]*(?:st|nd|rd|th|%)?")
 UNITS = frozenset("mm cm m km in inch inches ft feet foot yd yards mile miles g kg mg lb lbs pounds oz ounces t tons l ml litres "
                   "liters gallons s sec seconds min minutes h hours days weeks months years dollars euros cents percent degrees".split())
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
+#: Characters of scripts written without spaces, and the punctuation around them.
+UNSPACED = r"\p{P}*([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])\p{P}*"
+#: Shorter items are common speech inside a text; they count only where they are all of it.
+LEAST_WORDS = 4
 #: Benchmark text bytes looked up in one pass over the documents.
 PASS_BYTES = 50_000_000
 
@@ -40,41 +48,68 @@ def _bare(word: str) -> str:
 
 
 def _templated(words: list[str]) -> np.ndarray:
-    """The slot type or hash of each word: with name slots, and with names lower-cased."""
+    """The slot type or hash of each word: with name slots, with names lower-cased, and without any slots."""
     made = []
     for word in words:
         bare = _bare(word)
         lower = bare.lower()
-        plain = NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if lower in UNITS else xxhash.xxh3_64_intdigest(lower) | 4
-        made.append((NAME_SLOT if plain > NAME_SLOT and bare[:1].isupper() else plain, plain))
-    return np.array(made, np.uint64).reshape(-1, 2)
+        literal = xxhash.xxh3_64_intdigest(lower) | 4
+        plain = NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if lower in UNITS else literal
+        made.append((NAME_SLOT if plain > NAME_SLOT and bare[:1].isupper() else plain, plain, literal))
+    return np.array(made, np.uint64).reshape(-1, 3)
 
 
 _TEMPLATES = WordValues(_templated)
 
 
-def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Window hashes and the word each starts at; then whether each word is a slot, text offsets, codes and the vocabulary.
+@dataclass
+class Words:
+    """The words of some texts: template values, the offset of each text's words, codes and the vocabulary."""
 
-    Windows in which more than half of the words are slots say too little and
-    are left out.  Those without names are the same in both templates and stand once.
-    """
-    codes, offsets, vocabulary = split_words(texts)
-    both = _TEMPLATES.of(vocabulary)[codes] if len(codes) else np.zeros((0, 2), np.uint64)
-    slot, n = both[:, 0] < 4, len(both) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), slot, offsets, codes, vocabulary
+    values: np.ndarray
+    offsets: np.ndarray
+    codes: np.ndarray
+    vocabulary: list[str]
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        codes, offsets, vocabulary = split_words(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+        return cls(_TEMPLATES.of(vocabulary)[codes] if len(codes) else np.zeros((0, 3), np.uint64), offsets, codes, vocabulary)
+
+    def whole(self, size: int) -> np.ndarray:
+        """Whether the window that starts at each word ends in the same text."""
+        n = max(0, len(self.codes) - size + 1)
+        return np.arange(n) + size <= np.repeat(self.offsets[1:], np.diff(self.offsets))[:n]
+
+
+def _hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the window that starts at each word."""
     odd = np.random.default_rng(5).integers(1, 2**63, size, dtype=np.uint64) | np.uint64(1)
-    whole = np.arange(n) + size <= np.repeat(offsets[1:], np.diff(offsets))[:n]
-    names = _in_window(both[:, 0] == NAME_SLOT, size)
+    n = max(0, len(values) - size + 1)
+    mixed, hashes = values ^ (values >> np.uint64(31)), np.zeros(n, np.uint64)
+    for k in range(size):
+        hashes += mixed[k : n + k] * odd[k]
+    return hashes
+
+
+def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window hashes and the word each starts at.
+
+    A template window in which more than half of the words are slots says too
+    little.  If that is due to numbers and units, its words themselves are
+    hashed.  Windows without names are the same in both templates and stand once.
+    """
+    whole = words.whole(size)
+    if not len(whole):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    named, plain, literal = words.values.T
+    names, vague = _in_window(named == NAME_SLOT, size) > 0, 2 * _in_window(plain < 4, size) > size
     made = []
-    for values, wanted in ((both[:, 0], whole), (both[:, 1], whole & (names > 0))):
-        at = np.flatnonzero(wanted & (2 * _in_window(values < 4, size) <= size))
-        mixed, hashes = values ^ (values >> np.uint64(31)), np.zeros(n, np.uint64)
-        for k in range(size):
-            hashes += mixed[k : n + k] * odd[k]
-        made.append((hashes[at], at))
-    return *map(np.concatenate, zip(*made)), slot, offsets, codes, vocabulary
+    for values, wanted in ((named, whole & (2 * _in_window(named < 4, size) <= size)), (plain, whole & names & ~vague), (literal, whole & vague)):
+        at = np.flatnonzero(wanted)
+        if len(at):
+            made.append((_hashes(values, size)[at], at))
+    return tuple(map(np.concatenate, zip(*made))) if made else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _in_window(marked: np.ndarray, size: int) -> np.ndarray:
@@ -94,18 +129,25 @@ class Items:
     item: np.ndarray  # index of each window's item
     start: np.ndarray  # its first word in the item
     maybe: np.ndarray  # whether a hash with these low bits exists
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words below a window: whole hashes, ascending, and items
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], size: int) -> Items:
-        texts = pa.array([text or "" for _, text in rows], pa.string())
-        hashes, at, slot, offsets, codes, vocabulary = windows(texts, size)
+        held = Words.of(pa.array([text or "" for _, text in rows], pa.string()))
+        hashes, at = windows(held, size)
+        offsets, lengths, slot = held.offsets, np.diff(held.offsets), held.values[:, 0] < 4
         item = np.searchsorted(offsets, at, side="right") - 1
         order = np.argsort(hashes, kind="stable")
         maybe = np.zeros(1 << 20, bool)
         maybe[(hashes & np.uint64(2**20 - 1)).astype(np.int64)] = True
-        words = [[_bare(vocabulary[c]) for c in codes[a:b]] for a, b in zip(offsets[:-1], offsets[1:])]
+        words = [[_bare(held.vocabulary[c]) for c in held.codes[a:b]] for a, b in zip(offsets[:-1], offsets[1:])]
         slots = [slot[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        return cls([i for i, _ in rows], words, slots, hashes[order], item[order], (at - offsets[item])[order], maybe)
+        short = {}
+        for n in set(lengths[(lengths > 0) & (lengths < size)].tolist()):
+            own = np.flatnonzero(lengths == n)
+            whole = _hashes(held.values[:, 2], n)[offsets[own]]
+            short[n] = np.sort(whole), own[np.argsort(whole, kind="stable")]
+        return cls([i for i, _ in rows], words, slots, hashes[order], item[order], (at - offsets[item])[order], maybe, short)
 
 
 def _agree(slots: set[tuple[str, str]]) -> bool:
@@ -137,7 +179,10 @@ def find_items(texts: pa.Array, items: Items, size: int, least_share: float) ->
 
     Of several places of an item in a text, the one with the largest share counts.
     """
-    hashes, at, _, offsets, codes, vocabulary = windows(texts, size)
+    held = Words.of(texts)
+    yield from _short_items(held, items)
+    hashes, at = windows(held, size)
+    offsets, codes, vocabulary = held.offsets, held.codes, held.vocabulary
     likely = np.flatnonzero(items.maybe[(hashes & np.uint64(2**20 - 1)).astype(np.int64)])
     hashes, at = hashes[likely], at[likely]
     low, high = np.searchsorted(items.hashes, hashes, "left"), np.searchsorted(items.hashes, hashes, "right")
@@ -164,6 +209,20 @@ def find_items(texts: pa.Array, items: Items, size: int, least_share: float) ->
             yield text, items.ids[item], *best
 
 
+def _short_items(held: Words, items: Items) -> Iterator[tuple[int, int, float, bool]]:
+    """Items shorter than a window, word by word; the shortest only where they are the whole text."""
+    for n, (hashes, item) in items.short.items():
+        at = np.flatnonzero(held.whole(n)) if n >= LEAST_WORDS else held.offsets[:-1][np.diff(held.offsets) == n]
+        if not len(at):
+            continue
+        own = _hashes(held.values[:, 2], n)[at]
+        low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+        hit = np.flatnonzero(high > low)
+        text = np.searchsorted(held.offsets, at[hit], side="right") - 1
+        for t, i in sorted({(int(t), int(i)) for t, k in zip(text, hit) for i in item[low[k] : high[k]]}):
+            yield t, items.ids[i], 1.0, True
+
+
 def _covered(start: np.ndarray, size: int) -> int:
     """Number of words in windows that start at these words."""
     start = np.unique(start)
@@ -199,7 +258,9 @@ def benchmark_passes(benchmark: DataFrame, size: int, pass_bytes: int = PASS_BYT
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, least_share: float = 0.5) -> DataFrame:
     """doc_id, item_id, share and unchanged for every benchmark item found in a document.
 
-    Null and empty texts, and items shorter than ``size`` words, match nothing.
+    Null and empty texts match nothing.  Items shorter than ``size`` words are
+    found as they stand, but for capitals and punctuation; those of fewer than
+    ``LEAST_WORDS`` words only where they are the whole text.
     Repeated documents and items are each reported.
     """
     made = None

@@ -199,6 +199,22 @@ def test_each_place_of_a_benchmark_item_is_judged_by_itself(spark):
     assert got == {0: (1.0, True), 1: (1.0, False), 2: (1.0, False), 4: (1.0, True)}
 
 
+def test_short_numeric_and_unspaced_benchmark_items_are_found(spark):
+    items = ["What is the capital of France?", "3 1 4 1 5 9 2 6 5 3 5 8 9 7", "中国的首都是哪个城市?它有多少人口?", "法国首都是哪里?", "Yes.", "Who is he", None, ""]
+    texts = [f"Quiz: {items[0]} Paris.", f"digits {items[1]} end", f"问题:{items[2]}答案是北京。", f"「{items[3]}」巴黎", "yes", "Yes. I know who is he now.",
+             "What is the capital city of France?", "3 1 4 1 5 9 2 7 5 3 5 8 9 7", "中国有很多城市,法国也有很多城市。", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.share, r.unchanged) for r in contamination.contaminated(docs, bench).collect()}
+    assert got == {(k, k, 1.0, True) for k in range(5)}
+
+
+def test_mix_is_the_same_for_ranges_of_any_size(docs):
+    def taken(rows):
+        return sorted((r.key, r.taken) for r in mixing.mix(docs, range_rows=rows).select(F.xxhash64("row").alias("key"), "taken").collect())
+    assert taken(7) == taken(100) == taken(10**6)
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).select("row.source", "size", "source_size", "target", "taken").collect()
     sources = sorted({r.source for r in rows}, key=lambda s: (s is None, s))
