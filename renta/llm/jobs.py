@@ -96,9 +96,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a third of the documents, by a hash of their id, teaches nothing."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", F.coalesce(fold == 1, F.lit(False)).alias("held_out"))
-    models = spark.sparkContext.broadcast(train(docs.where(~F.col("held_out"))))
-    return docs.select("doc_id", "held_out", identify(F.col("text"), models).alias("m")).select(
-        "doc_id", "held_out", F.col("m.lang").alias("lang_pred"), "m.score", "m.nats", "m.rejected")
+    judged = identify(docs.select("doc_id", "held_out", "text"), train(docs.where(~F.col("held_out"))))
+    return judged.select("row.doc_id", "row.held_out", F.col("m.lang").alias("lang_pred"), "m.score", "m.nats", "m.rejected")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

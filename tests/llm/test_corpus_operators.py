@@ -1,10 +1,12 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -248,13 +250,52 @@ def test_hosts_without_labels_are_judged_by_their_domain_or_suffix(spark):
     assert {r.row.page_id: r.verdict for r in judged.collect()} == dict(enumerate(["block", "block", "allow", "allow", "block", "allow"]))
 
 
+def plain_kneser_ney(texts):
+    """Log probability of a word by counts kept in dictionaries."""
+    def grams(word):
+        padded = f"   {word.lower()} "
+        return [padded[i : i + 4] for i in range(len(padded) - 3)]
+    levels = {4: Counter(g for t in texts for w in WORD.findall(t) for g in grams(w))}
+    for n in (3, 2, 1):
+        levels[n] = Counter(g[1:] for g in levels[n + 1])
+
+    def chance(gram):
+        if not gram:
+            return 2.0**-16
+        counts, below = levels[len(gram)], chance(gram[1:])
+        once, twice = (sum(c == k for c in counts.values()) for k in (1, 2))
+        discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
+        after = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return below
+        return max(counts[gram] - discount, 0) / sum(after) + discount * len(after) / sum(after) * below
+    return lambda word: sum(math.log(chance(g)) for g in grams(word)), lambda word: len(grams(word))
+
+
+def test_language_models_equal_plain_kneser_ney(spark):
+    known = {"a": ["tari onel quta", "ri ri tarion", "el"], "b": ["qux zzy xyz", "zzy zzy quxx añb", "日本 x"]}
+    docs = spark.createDataFrame([(lang, t, "kept") for lang, texts in known.items() for t in texts] + [(None, "none", "kept"), ("a", None, "kept")],
+                                 "lang string, text string, m string")
+    asked = spark.createDataFrame([("tari elon",), ("zzy quta ÑB",), ("unseen wörds 日本",), ("tari elon",), (None,)], "text string")
+    models, languages = {lang: plain_kneser_ney(texts) for lang, texts in known.items()}, language_id.train(docs)
+    for part_sequences in (10**6, 20, 3):
+        for r in language_id.identify(asked, languages, part_sequences=part_sequences).collect():
+            if r.row.text is None:
+                assert r.m.lang == "und"
+                continue
+            logs = {lang: sum(map(log, r.row.text.split())) for lang, (log, _) in models.items()}
+            best = max(logs, key=logs.get)
+            assert r.m.lang == best
+            assert r.m.nats == pytest.approx(-logs[best] / sum(map(models[best][1], r.row.text.split())))
+            assert r.m.score == pytest.approx(1 / sum(math.exp(v - logs[best]) for v in logs.values()))
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
-    models = spark.sparkContext.broadcast(language_id.train(docs.where("doc_id % 2 = 0")))
-    held_out = docs.where("doc_id % 2 = 1 and text is not null").select("lang", language_id.identify(F.col("text"), models).alias("m"))
-    rows = held_out.collect()
-    assert sum(r.lang == r.m.lang for r in rows) >= 0.97 * len(rows)
-    odd = spark.createDataFrame([(None,), ("",), ("12 34 !!",)], "text string").select(language_id.identify(F.col("text"), models).alias("m"))
+    languages = language_id.train(docs.where("doc_id % 2 = 0"))
+    rows = language_id.identify(docs.where("doc_id % 2 = 1 and text is not null"), languages).collect()
+    assert sum(r.row.lang == r.m.lang for r in rows) >= 0.97 * len(rows)
+    odd = language_id.identify(spark.createDataFrame([(None,), ("",), ("12 34 !!",)], "text string"), languages)
     assert {(r.m.lang, r.m.score, r.m.rejected) for r in odd.collect()} == {("und", 0.0, True)}
 
 
@@ -266,4 +307,5 @@ def test_empty_tables(spark, docs):
     for result in (near_duplicates.near_duplicates(none), quality.judged_documents(none, none.columns), mixing.mix(none),
                    contamination.contaminated(none, bench), read_token_index(spark, path), mixing.mixed_documents(none)):
         assert result.count() == 0
-    assert language_id.train(none) == {}
+    assert {r.m.lang for r in language_id.identify(docs, language_id.train(none)).collect()} == {"und"}
+    assert language_id.identify(none, language_id.train(docs)).count() == 0
