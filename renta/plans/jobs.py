@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from renta import contract as C
 from renta.functions.parsing import key_sql
-from renta.operators import analysis, clean, reports
+from renta.operators import analysis, clean, profile, reports
 from renta.operators import warehouse as W
 from renta.operators.joins import lookup
 from renta.operators.load import outcome_counts
@@ -65,6 +65,12 @@ def prune_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.pruned_columns(clean.prune_profile(lines, ["file_id"]), ["file_id"])
 
 
+def profile_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, range and median of every column of each incoming file, beside the median of the file before."""
+    s = _sources(spark, source_dir)
+    return profile.profile_files(s.files, clean.conform_lines(s.lines))
+
+
 def prune_columns_by_block(spark: SparkSession, source_dir: str, block_rows: int = 100_000) -> DataFrame:
     """As prune_columns, decided per block of ``block_rows`` consecutive lines of a file."""
     lines = clean.with_line_blocks(clean.conform_lines(_sources(spark, source_dir).lines), block_rows)

@@ -20,6 +20,7 @@ _STORE = "store"
 
 # Which steps each job's statement builds on.
 JOB_INPUTS = {
+    "profile_files": _LOAD,
     "line_outcomes": _LOAD,
     "load_all_files": _LOAD,
     "validate_lines": _LOAD,
