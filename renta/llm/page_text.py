@@ -36,10 +36,13 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 LISTS = frozenset("ul ol dl table".split())
 FURNITURE = frozenset("head nav footer aside form button select dialog menu".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|nav\w*|menu|breadcrumbs?|"
+FURNITURE_NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|nav\w*|menu|breadcrumbs?|"
     r"sidebar|footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|"
-    r"signup|login|pagination|pager|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"signup|login|pagination|pager|toolbar|widget)")
+FURNITURE_WORDS = re.compile(rf"(?:^|[\s_-]){FURNITURE_NAMES}(?:$|[\s_-])", re.I)
+#: In an article only whole class names count: "related" is furniture there, "related-work" a section.
+WHOLE_FURNITURE_WORDS = re.compile(rf"(?:^|\s){FURNITURE_NAMES}(?:$|\s)", re.I)
 #: Hosts whose templates, some hundred bytes each, are sent to all executors at once.
 BROADCAST_HOSTS = 100_000
 
@@ -51,7 +54,7 @@ class Node:
 
     def __init__(self, tag: str, name: str, above: Node | None, out: bool, article: bool):
         self.tag, self.name, self.out, self.article = tag, name, out, article
-        self.path = f"{above.path}/{name}"[-400:] if above else name
+        self.path = xxhash.xxh3_64_hexdigest(f"{above.path}/{name}") if above else name  # of one size at any depth
         self.children: list[Node] = []
         self.words: list[str] = []
 
@@ -59,13 +62,14 @@ class Node:
 def _furniture(tag: str, attributes: str, article: bool) -> tuple[str, bool]:
     """The element's name with its class, and whether it is furniture."""
     name, out = tag, tag in FURNITURE or tag == "header" and not article
+    words = WHOLE_FURNITURE_WORDS if article else FURNITURE_WORDS
     for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
         key = key.lower()
         if key == "class":
             name = f"{tag}.{value}"
         out = out or key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in FURNITURE_ROLES
-        out = out or key in ("class", "id") and tag not in ("html", "body", "article", "main") and bool(FURNITURE_WORDS.search(value))
+        out = out or key in ("class", "id") and tag not in ("html", "body", "article", "main") and bool(words.search(value))
     return name, out
 
 

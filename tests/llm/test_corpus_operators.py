@@ -148,6 +148,14 @@ def test_main_text_of_pages(spark):
     assert got == {i: f"Title {i}\n\nSome & text {i}\n\nMore {i}" for i in range(6)} | {6: "", 7: "Only"}
 
 
+def test_sections_of_articles_are_kept_whatever_their_names_hold(spark):
+    # Made-up article: sections whose names contain words of page furniture, and real furniture.
+    page = ("<article><p>Start</p><div id='related-work'>Earlier studies</div><div class='social-history'>Guilds</div><p class=notice-period>A month</p>"
+            "<div class='box related'>More to read</div><div class=comments>First!</div></article>")
+    made = page_text.main_texts(spark.createDataFrame([(1, "http://a.example.com/", page)], "page_id long, url string, html string")).collect()
+    assert [r.text for r in made] == ["Start\n\nEarlier studies\n\nGuilds\n\nA month"]
+
+
 def test_templates_decide_on_all_pages_of_a_host(spark):
     # Made-up pages: one host marks its articles but repeats a line in them, the other marks nothing.
     marked = "<body><p>Above<article><h1>Title {0}</h1><p>Text {0}</p><p>Read more on our site</p><div>Written by us</div></article></body>"
