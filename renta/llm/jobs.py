@@ -19,7 +19,7 @@ from renta.llm.mixing import mix
 from renta.llm.near_duplicates import near_duplicates
 from renta.llm.page_text import main_texts
 from renta.llm.personal_data import KINDS, personal_data, spans_text
-from renta.llm.prefix_counts import prefix_token_counts
+from renta.llm.prefix_counts import chars_within_budget, prefix_token_counts, tokens_in_prefix
 from renta.llm.quality import judged_documents
 from renta.llm.tables import scratch_path
 from renta.llm.token_files import read_token_index, write_token_shards
@@ -44,11 +44,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str, budget: int = 512) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a token budget."""
-    counts = _table(spark, folder, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.coalesce(F.element_at(F.concat(F.array(F.lit(0)), prefix_token_counts("text", _byte_bpe())), -1), F.lit(0)).cast("long").alias("n_tokens"))
-    return counts.select("*", (F.col("n_tokens") > budget).alias("over_limit"))
+    """Bytes and tokens of every document, whether it exceeds a token budget, and the length of its longest start within the budget."""
+    counted = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                                                        F.coalesce(prefix_token_counts("text", _byte_bpe()), F.array().cast("array<int>")).alias("counts"))
+    chars = F.size("counts")
+    n_tokens = tokens_in_prefix(F.col("counts"), chars)
+    fitting = F.when(n_tokens > budget, chars_within_budget(F.col("counts"), budget)).otherwise(chars).cast("long")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > budget).alias("over_limit"), fitting.alias("chars_in_budget"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

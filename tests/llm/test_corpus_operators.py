@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from renta.llm import byte_bpe, chat, contamination, host_reputation, language_id, mixing, near_duplicates, page_text, prefix_counts, quality
+from renta.llm import byte_bpe, chat, contamination, host_reputation, jobs, language_id, mixing, near_duplicates, page_text, prefix_counts, quality
 from renta.llm.tables import scratch_path
 from renta.llm.token_files import WaveletMatrix, read_token_index, write_token_shards
 
@@ -71,6 +71,19 @@ def test_budget_lookups(spark):
     assert tuple(got) == (2, 3, 3, 0, 0)
 
 
+def test_longest_starts_within_a_budget(spark, docs):
+    library, folder = Tokenizer.from_file(BPE), scratch_path(spark, "corpus")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+
+    def tokens(text):
+        return len(library.encode(text, add_special_tokens=False).ids)
+    for r in jobs.token_counts(spark, folder, budget=40).collect():
+        text = texts[r.doc_id]
+        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), tokens(text), tokens(text) > 40)
+        assert r.chars_in_budget == max(k for k in range(len(text) + 1) if tokens(text[:k]) <= 40)
+
+
 def test_quality_measures(docs):
     for text, m in docs.select("text", quality.measures("text")).collect():
         text = text or ""
