@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from renta import contract as C
 from renta.operators.joins import lookup
+from renta.sources.store import staged
 
 # A quoted field, inner quotes doubled.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
@@ -49,7 +50,7 @@ def _placed(df: DataFrame, record: Column) -> DataFrame:
 def _records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every non-empty record of the files, the header included."""
     texts = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    by_line = _placed(texts.where(F.col("value") != ""), F.col("value")).checkpoint()
+    by_line = staged(_placed(texts.where(F.col("value") != ""), F.col("value")), "records")
     # What is left of a line without its complete quoted fields shows whether one stays open.
     rest = F.regexp_replace("_record", f"(^|,){_QUOTED}", "$1")
     broken = by_line.where(F.col("_record").contains('"') & rest.rlike('(^|,)"')).select("_path", "source_file").distinct()
@@ -67,7 +68,7 @@ def _records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     single = F.concat(F.lit('"'), F.replace("_first", F.lit('"'), F.lit('""')), F.lit('"'))
     by_file = _placed(rows, F.coalesce("_raw", single, F.lit(""))).drop("source_file")
-    by_file = lookup(by_file, broken, ["_path"], "inner").select(by_line.columns).checkpoint()
+    by_file = staged(lookup(by_file, broken, ["_path"], "inner").select(by_line.columns), "records")
     return lookup(by_line, broken.select("_path"), ["_path"], "left_anti").unionByName(by_file)
 
 
@@ -90,7 +91,7 @@ def read_files(spark: SparkSession, paths: str | Sequence[str],
     fields, their count and ``malformed`` (some line has more fields than the header).
     """
     rows = _numbered(_records(spark, paths)).withColumn("_fields", split_fields(F.col("_record")))
-    heads = rows.where("line_no = 0").select("_path", "source_file", F.col("_fields").alias("header"))
+    heads = rows.where("line_no = 0").select("_path", "source_file", F.col("_fields").alias("header")).checkpoint()
     names = F.transform("header", F.lower)
     places = heads.select("_path", F.size("header").alias("n_header"),
                           *[F.array_position(names, c).cast("int").alias(f"_i_{c}") for c in columns])
