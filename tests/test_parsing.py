@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from renta.functions.parsing import parse_amount, parse_key
+from renta.functions.parsing import is_number_sql, parse_amount, parse_key
 
 KEYS = [
     ("123", 123, "ok"), (" 123 ", 123, "ok"), ("123.0", 123, "ok"), ("1.23e2", 123, "ok"),
@@ -70,3 +70,18 @@ def test_null_amount_has_no_state(spark):
     _, _, state = parse_amount("raw")
     assert df.select(state.alias("s")).first()["s"] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_numbers_are_told_with_the_white_space_around_them(spark):
+    cases = {"12": True, " \t-1.5e3\r\n": True, "\x0b.5\x0c": True, "1 2": False, "": False, " ": False, "1,000": False, "\x011": False, "NaN": False, None: False}
+    rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "text string, expected boolean")
+    assert rows.selectExpr("text", "expected", f"{is_number_sql('text')} AS found").where("found <> expected").collect() == []
+
+
+def test_plain_digits_and_longer_keys_give_the_same_integers(spark):
+    texts = ["2015", "0002015", "2147483647", "2147483648", "99999999999999999999", "2015.0", " 2015 ", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    value, state = parse_key("text", "int")
+    found = [tuple(r) for r in rows.orderBy("i").select(value, state).collect()]
+    assert found == [(2015, "ok"), (2015, "ok"), (2147483647, "ok"), (None, "not_integer"), (None, "not_integer"),
+                     (2015, "ok"), (2015, "ok"), (None, "missing")]
