@@ -33,3 +33,19 @@ def test_amounts_move_once_to_build_the_fact(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     steps = capsys.readouterr().out.split("\n\n")
     assert len([s for s in steps if ") Exchange\n" in s and "it_aa#" in s]) == 1
+
+
+def test_amounts_move_once_to_add_new_facts(spark, capsys):
+    configure(spark)
+    errors = spark.createDataFrame([], C.SCHEMAS[C.ERRORS])
+    old = W.rebuild(_declarations(spark, [(1, 10, 2014, C.VALID, 5), (2, 11, 2014, C.VALID, 6)]), errors)
+    added = W.merge_increment(old, _declarations(spark, [(4, 9, 2015, C.VALID, 8), (3, 11, 2013, C.VALID, 7)]).checkpoint(), errors)
+    facts = added.fact.select("declaracion_key", "contribuyente_key", "tiempo_key", F.col("it_aa").cast("int")).collect()
+    assert sorted(map(tuple, facts)) == [(3, 2, 2, 7), (4, 3, 3, 8)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added.fact.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert len([s for s in steps if ") Exchange\n" in s and "it_aa#" in s]) == 1
